@@ -135,8 +135,13 @@ def calculate_metrics(
     ``counters`` comes from :func:`record_counters`. Batches of sources not
     in ``sources`` are dropped; a source expecting no records fails the query.
     """
+    return metrics_from_counted(batches_with_counters(batches, counters), sources, as_of)
+
+
+def metrics_from_counted(counted: DataFrame, sources: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Metrics of deliveries that already carry their record counters (see :func:`batches_with_counters`)."""
     registry = sources.select("source_id", "expected_daily_records")
-    rows = batches_with_counters(batches, counters).join(registry, "source_id")
+    rows = counted.join(registry, "source_id")
     n = F.col("n")
     out = rows.select(
         F.col("source_id").cast("bigint").alias("source_id"),

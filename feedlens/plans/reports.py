@@ -229,3 +229,31 @@ def batch_audit(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("file_format") == "jsonl", F.col("line_rows")).otherwise(F.col("parquet_rows")).alias("row_count"),
     )
     return analysis.batch_audit(deliveries, counts, t.feed_sources)
+
+
+# ---- ad hoc SQL ----------------------------------------------------------------
+
+# Playbook question: which sources hold unresolved incidents of a given severity?
+DEFAULT_ANALYST_SQL = """
+SELECT source_name, owner_team, count(*) AS unresolved, min(opened_at) AS oldest_opened_at
+FROM mart_incident_summary
+WHERE status IN ('open', 'acknowledged') AND severity = :severity
+GROUP BY source_name, owner_team
+"""
+
+
+def register_views(spark: SparkSession, root: str) -> None:
+    """Expose the input tables and the three marts as temporary views under their names."""
+    t = _tables(spark, root)
+    t.register_views()
+    _status_of(t).createOrReplaceTempView("mart_source_status")
+    _daily_of(t).createOrReplaceTempView("mart_daily_quality")
+    _summary_of(t).createOrReplaceTempView("mart_incident_summary")
+
+
+def sql_query(spark: SparkSession, root: str, query: str = DEFAULT_ANALYST_SQL, args: dict | None = None) -> DataFrame:
+    """Run an analyst's SQL with named parameters (``:name``) over the tables and marts."""
+    register_views(spark, root)
+    if args is None and query is DEFAULT_ANALYST_SQL:
+        args = {"severity": "critical"}
+    return spark.sql(query, args=args or {})
