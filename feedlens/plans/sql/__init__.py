@@ -1,7 +1,25 @@
-"""DuckDB SQL that states what some jobs return, used by the test suite."""
+"""DuckDB SQL stating what some jobs return, over the input tables as views of the same names.
+
+A file that reads a relation named ``metrics`` gets the metrics SQL prepended
+as a common table expression.
+"""
 
 from pathlib import Path
 
 
+def _text(name: str) -> str:
+    return Path(__file__).with_name(f"{name}.sql").read_text()
+
+
 def reference_sql(name: str) -> str:
-    return (Path(__file__).with_name(f"{name}.sql")).read_text()
+    body = _text(name)
+    if name == "calculate_metrics" or " metrics" not in body.replace("\n", " "):
+        return body
+    metrics = "metrics AS (\n" + _text("calculate_metrics") + "\n)"
+    lines = body.splitlines()
+    while lines and (not lines[0].strip() or lines[0].lstrip().startswith("--")):
+        lines.pop(0)
+    stripped = "\n".join(lines)
+    if stripped.upper().startswith("WITH"):
+        return "WITH " + metrics + ",\n" + stripped[4:]
+    return "WITH " + metrics + "\n" + body
