@@ -92,3 +92,29 @@ RECORD_INPUT_COLUMNS = (
     "status",
     "payload",
 )
+
+# Declared column types of the input tables; readers cast to them so every job sees the same types.
+INPUT_SCHEMAS = {
+    "feed_sources": (
+        "source_id bigint, source_name string, source_type string, domain string, owner_team string, "
+        "expected_daily_records bigint, freshness_sla_minutes int, is_active boolean, created_at timestamp"
+    ),
+    "source_updates": (
+        "update_id bigint, source_name string, source_type string, domain string, owner_team string, "
+        "expected_daily_records bigint, freshness_sla_minutes int, updated_at timestamp"
+    ),
+    "batch_manifests": (
+        "batch_id bigint, source_id bigint, batch_date date, received_at timestamp, schema_version string, "
+        "schema_hash string, expected_schema_hash string, job_status string, error_message string, file_format string"
+    ),
+    "batch_records": (
+        "batch_id bigint, source_id bigint, batch_date date, external_record_id string, event_ts timestamp, "
+        "customer_id string, amount double, status string, payload string"
+    ),
+    "record_drops": "batch_id bigint, line_no int, line string",
+    "incident_state": (
+        "incident_id string, source_id bigint, batch_date date, metric_name string, metric_value double, "
+        "threshold_value double, severity string, status string, title string, details string, "
+        "opened_at timestamp, resolved_at timestamp"
+    ),
+}

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.schemas import INPUT_SCHEMAS
+
 TABLE_NAMES = (
     "feed_sources",
     "source_updates",
@@ -25,16 +27,35 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+}
+
+
+def declared_types(name: str) -> dict[str, T.DataType]:
+    """Column name to declared Spark type of an input table."""
+    pairs = (column.strip().split() for column in INPUT_SCHEMAS[name].split(","))
+    return {column: _TYPES[kind] for column, kind in pairs}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root``."""
     if name not in TABLE_NAMES:
         raise ValueError(f"unknown table {name!r}; expected one of {', '.join(TABLE_NAMES)}")
     df = spark.read.parquet(table_path(root, name))
-    # Feed times are UTC wall-clock values; expose them as session (UTC) timestamps.
+    declared = declared_types(name)
+    # Cast to the declared types; feed times are UTC wall-clock values, read as session (UTC)
+    # timestamps. Columns beyond the declaration are kept so audits can report them.
     return df.select(
         *[
-            F.col(f.name).cast("timestamp").alias(f.name)
-            if isinstance(f.dataType, T.TimestampNTZType)
+            F.col(f.name).cast(declared[f.name]).alias(f.name)
+            if f.name in declared and f.dataType != declared[f.name]
             else F.col(f.name)
             for f in df.schema.fields
         ]
