@@ -10,11 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.ranking import with_position
 from feedlens.schemas import METRIC_COLUMNS, UNRESOLVED
 
 METRIC_VALUE_COLUMNS = (*METRIC_COLUMNS, "total_records", "calculated_at")
 
 
+MONITORED_ATTRIBUTES = (
+    "source_id",
+    "source_name",
+    "source_type",
+    "domain",
+    "owner_team",
+    "expected_daily_records",
+    "freshness_sla_minutes",
+)
+
+
+def active_sources(sources: DataFrame) -> DataFrame:
+    """Active registry rows with the attributes monitoring needs, numbered by source id."""
+    active = sources.where(F.col("is_active")).select(*MONITORED_ATTRIBUTES)
+    return with_position(active, [F.col("source_id")])
+
+
 def latest_metrics(metrics: DataFrame) -> DataFrame:
     """The newest metrics row of each source: latest batch_date, then latest calculated_at."""
     carried = [c for c in metrics.columns if c not in ("source_id", "batch_date", "calculated_at")]

@@ -157,11 +157,18 @@ def run_monitor(
     return RunResult(metrics=wh.read("metrics"), stats=stats)
 
 
-def load_current_batches(spark: SparkSession, t: FeedTables, wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF):
-    """Store the current parquet delivery of every batch key, whatever its source or date."""
+def load_current_batches(
+    spark: SparkSession, t: FeedTables, wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, validate: bool = False
+):
+    """Store the current parquet delivery of every batch key, whatever its source or date.
+
+    This is the initial load of a warehouse from delivered parquet batches;
+    ``validate`` applies the record contract first, as a monitoring run does.
+    """
     batches = current_batches(t.batch_manifests)
     records = t.batch_records.join(batches.select("batch_id"), "batch_id", "left_semi").select(*RECORD_INPUT_COLUMNS)
-    validate_before_write(records)
+    if validate:
+        validate_before_write(records)
     return store_batches(t, wh, batches, records, as_of=as_of)
 
 

@@ -94,6 +94,11 @@ def breach_streaks(spark: SparkSession, root: str) -> DataFrame:
 # ---- marts -----------------------------------------------------------------
 
 
+def active_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Registry of active sources with the attributes monitoring needs, ordered by id."""
+    return marts.active_sources(_tables(spark, root).feed_sources)
+
+
 def latest_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The newest metrics row of each source that has any."""
     return marts.latest_metrics(metrics_of(_tables(spark, root)))
