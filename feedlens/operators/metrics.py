@@ -1,12 +1,11 @@
 """Quality metrics per batch.
 
-The plan reads the records once. A first aggregation groups them by
-(batch_id, external_record_id) and keeps partial counters; a second one rolls
-those up per batch. The first shuffle is keyed by the record id as well, so a
-single huge batch is spread over many tasks, and exact distinct id counts
-come out of the same pass. Both stages combine map-side before shuffling.
-Only the per-batch counters, one row per delivery, meet the manifests and
-the source registry.
+Record-level work is two aggregations over column-pruned scans of the
+records: per-batch sums and maxima, which combine map-side so their shuffle
+is one row per task and batch, and the distinct (batch, record id) pairs for
+the exact duplicate count, whose shuffle is keyed by the id as well so a
+single huge batch is spread over many tasks. Only the per-batch counters,
+one row per delivery, meet the manifests and the source registry.
 """
 
 from __future__ import annotations
@@ -56,23 +55,33 @@ def record_counters(
     Returns one row per ``batch_column`` value: ``n`` rows, missing critical
     and measured cells, non-NULL ids, distinct non-NULL ids and the newest
     event time. Columns are arguments so the counters work on any table.
+
+    Two aggregations over column-pruned scans: the sums and maxima combine
+    map-side into one row per task and batch, and the distinct ids are the
+    only record-level shuffle, of (batch, id) pairs already de-duplicated
+    within each task and keyed by both, so even one huge batch spreads evenly.
     """
     watched = list(dict.fromkeys([*critical, *measured]))
     missing = {c: is_missing(c, floating=_floating(records, c)).cast("long") for c in watched}
-    per_id = records.groupBy(batch_column, id_column).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.sum(missing[c]).alias(f"_miss_{c}") for c in watched],
-        F.max(F.col(time_column).cast("timestamp")).alias("_newest"),
+    sums = records.groupBy(batch_column).agg(
+        F.count(F.lit(1)).alias("n"),
+        sum((F.sum(missing[c]) for c in critical), F.lit(0)).alias("missing_critical"),
+        sum((F.sum(missing[c]) for c in measured), F.lit(0)).alias("missing_measured"),
+        F.count(F.col(id_column)).alias("id_values"),
+        F.max(F.col(time_column).cast("timestamp")).alias("newest_event"),
+    )
+    pairs = records.where(F.col(id_column).isNotNull()).select(batch_column, id_column).distinct()
+    distinct = pairs.groupBy(batch_column).agg(F.count(F.lit(1)).alias("distinct_ids"))
+    joined = sums.join(distinct, batch_column, "left")
+    return joined.select(
+        F.col(batch_column).alias("batch_id"),
+        "n",
+        "missing_critical",
+        "missing_measured",
+        "id_values",
+        F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("bigint").alias("distinct_ids"),
+        "newest_event",
     )
-    has_id = F.col(id_column).isNotNull()
-    return per_id.groupBy(batch_column).agg(
-        F.sum("_rows").alias("n"),
-        sum((F.sum(f"_miss_{c}") for c in critical), F.lit(0)).alias("missing_critical"),
-        sum((F.sum(f"_miss_{c}") for c in measured), F.lit(0)).alias("missing_measured"),
-        F.sum(F.when(has_id, F.col("_rows")).otherwise(0)).alias("id_values"),
-        F.count(F.col(id_column)).alias("distinct_ids"),
-        F.max("_newest").alias("newest_event"),
-    ).withColumnRenamed(batch_column, "batch_id")
 
 
 def completeness_expr(n: Column, missing_critical: Column, width: int = len(CRITICAL_COLUMNS)) -> Column:

@@ -151,7 +151,8 @@ def run_monitor(
     start = F.lit(str(start_date)).cast("date")
     in_range = (F.col("batch_date") >= start) & (F.col("batch_date") < F.date_add(start, days))
     batches = current_batches(t.batch_manifests.where(in_range)).join(active, "source_id", "left_semi")
-    records = t.batch_records.join(batches.select("batch_id"), "batch_id", "left_semi")
+    # The date range also filters the records scan (Parquet statistics or partitions skip the rest).
+    records = t.batch_records.where(in_range).join(batches.select("batch_id"), "batch_id", "left_semi")
     validate_before_write(records)
     stats = store_batches(t, wh, batches, records.select(*RECORD_INPUT_COLUMNS), as_of=as_of, thresholds=thresholds)
     return RunResult(metrics=wh.read("metrics"), stats=stats)
