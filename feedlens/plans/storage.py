@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens.schemas import RECORD_TABLE_SCHEMA
 from feedlens.session import scratch_path
@@ -94,7 +95,13 @@ class Warehouse:
 
     def append_records(self, records: DataFrame) -> None:
         """Store records partitioned by batch_date and delivery; a repeated write replaces, never duplicates."""
-        typed = records.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD_TABLE_SCHEMA.fields])
+        amount = F.col("amount")
+        if isinstance(records.schema["amount"].dataType, (T.DoubleType, T.FloatType)):
+            amount = F.when(F.isnan(amount), F.lit(None)).otherwise(amount)
+        columns = {f.name: F.col(f.name) for f in RECORD_TABLE_SCHEMA.fields}
+        columns["amount"] = amount
+        # Amounts are stored with two decimals; NaN is stored as NULL.
+        typed = records.select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in RECORD_TABLE_SCHEMA.fields])
         (
             typed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
