@@ -164,9 +164,6 @@ def metric_series(daily: DataFrame, metric: str = "completeness_rate") -> DataFr
     )
 
 
-INCIDENT_ORDER = ("opened_at", "batch_date", "source_name", "metric_name", "incident_id")
-
-
 def _newest_incidents_first():
     return [
         F.col("opened_at").desc(),

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from feedlens.functions.columns import is_missing, round_half_even
 from feedlens.schemas import (
-    BATCH_KEY,
     CRITICAL_COLUMNS,
     DEFAULT_AS_OF,
     MEASURED_COLUMNS,
@@ -26,17 +25,6 @@ from feedlens.schemas import (
     METRICS_TABLE_COLUMNS,
 )
 
-COUNTER_COLUMNS = (
-    "batch_id",
-    "n",
-    "missing_critical",
-    "missing_measured",
-    "id_values",
-    "distinct_ids",
-    "newest_event",
-)
-
-
 def _floating(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType))
 
@@ -167,7 +155,3 @@ def metrics_from_counted(counted: DataFrame, sources: DataFrame, as_of: dt.datet
     )
     return out.select(*METRICS_TABLE_COLUMNS)
 
-
-def metric_frame(metrics: DataFrame, *columns: str) -> DataFrame:
-    """The batch key and some metric columns of a metrics frame."""
-    return metrics.select(*BATCH_KEY, *columns)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import validation
-from feedlens.operators.metrics import record_counters
 from feedlens.plans.common import metrics_of, parquet_batches, parquet_records
 from feedlens.schemas import NO_EVENT_LAG
 from feedlens.session import prepare, scratch_path

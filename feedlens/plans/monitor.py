@@ -183,7 +183,8 @@ def apply_redeliveries(
     """Apply the latest JSON-line redelivery of every batch key.
 
     A redelivery with any failing line (including an extra key) is rejected
-    whole. An accepted one replaces the stored batch and all records of its
+    whole, and every failure of it is written to the ``redelivery_failures``
+    table. An accepted one replaces the stored batch and all records of its
     key, also when it has no lines, and is measured and its incidents merged.
     Returns one report row per redelivery key.
     """
@@ -211,6 +212,8 @@ def apply_redeliveries(
         )
         .checkpoint(eager=True)
     )
+    rejected = report.where(~F.col("accepted")).select("batch_id")
+    wh.write("redelivery_failures", failures.join(rejected, "batch_id", "left_semi"))
     accepted = redeliveries.join(report.where("accepted").select("batch_id"), "batch_id", "left_semi")
     coerced = coerce_lines(parsed).join(accepted.select("batch_id", "source_id", "batch_date"), "batch_id")
     records = coerced.select(*RECORD_INPUT_COLUMNS)
@@ -226,13 +229,6 @@ def apply_redeliveries(
     )
 
 
-def rejected_line_failures(t: FeedTables) -> DataFrame:
-    """Every failure of the redeliveries that are rejected."""
-    redeliveries = current_batches(t.batch_manifests, "jsonl")
-    lines = t.record_drops.join(redeliveries.select("batch_id"), "batch_id", "left_semi")
-    return line_failures(parse_lines(lines))
-
-
 # ---- jobs over the tables under ``root`` -------------------------------------------
 
 
@@ -316,9 +312,6 @@ def reingest_redeliveries(spark: SparkSession, root: str, warehouse: str | None
     return apply_redeliveries(t, wh)
 
 
-MART_BUILDERS = ("mart_source_status", "mart_daily_quality", "mart_incident_summary")
-
-
 def publish_marts(
     spark: SparkSession, root: str, warehouse: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:

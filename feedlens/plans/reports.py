@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import analysis, incidents, marts
 from feedlens.operators.incidents import Thresholds
 from feedlens.plans.common import metrics_of, parquet_batches
-from feedlens.schemas import BATCH_KEY, DEFAULT_AS_OF
+from feedlens.schemas import DEFAULT_AS_OF
 from feedlens.session import prepare
 from feedlens.sources.deliveries import current_batches
 from feedlens.sources.tables import FeedTables

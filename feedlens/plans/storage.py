@@ -30,9 +30,6 @@ from pyspark.sql import types as T
 from feedlens.schemas import RECORD_TABLE_SCHEMA
 from feedlens.session import scratch_path
 
-KEYED_TABLES = ("sources", "jobs", "batches", "metrics", "incidents")
-
-
 class Warehouse:
     """The stored tables of one monitor deployment under ``root``."""
 

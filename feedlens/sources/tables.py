@@ -68,10 +68,14 @@ class FeedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
-            return read_table(self.spark, self.root, name)
+            # One reader per table and job: the file listing and schema are resolved once.
+            if name not in self._read:
+                self._read[name] = read_table(self.spark, self.root, name)
+            return self._read[name]
         raise AttributeError(name)
 
     def register_views(self) -> None:

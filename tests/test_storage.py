@@ -104,6 +104,8 @@ def test_empty_redelivery_removes_old_records_and_bad_one_changes_nothing(spark,
     report = {r.batch_id: r for r in monitor.apply_redeliveries(t, wh).collect()}
     assert (report[20].accepted, report[20].total_records, report[20].invalid_lines) == (True, 0, 0)
     assert (report[21].accepted, report[21].total_records, report[21].invalid_lines) == (False, 0, 1)
+    failures = [(r.batch_id, r.line_no, r.column, r.check) for r in wh.read("redelivery_failures").collect()]
+    assert failures == [(21, 1, "amount", "uncastable")]
     batches = {(r.source_id, r.batch_date): (r.batch_id, r.row_count) for r in wh.read("batches").collect()}
     assert batches[(1, D)] == (20, 0) and batches[(2, D)] == (11, 1)
     assert sorted(r.external_record_id for r in wh.records().collect()) == ["x"]
