@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.session import checkpoint_root
+from feedlens.session import checkpoint_root, materialize
 
 _PART = "_position_part"
 _LOCAL = "_position_local"
@@ -53,7 +53,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
     # Materialize once so both uses below read identical partitions even if
     # a task is retried or adaptive execution merges partitions.
-    numbered = ranged.mapInArrow(_number_partition, schema).checkpoint(eager=True)
+    numbered = materialize(ranged.mapInArrow(_number_partition, schema), "positions")
     sizes = numbered.groupBy(_PART).agg(F.max(_LOCAL).alias("_size"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

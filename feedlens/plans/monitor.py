@@ -30,7 +30,7 @@ from feedlens.plans.merges import (
 )
 from feedlens.plans.storage import Warehouse
 from feedlens.schemas import BATCH_KEY, DEFAULT_AS_OF, INCIDENT_COLUMNS, RECORD_INPUT_COLUMNS
-from feedlens.session import checkpoint_root, prepare
+from feedlens.session import checkpoint_root, materialize, prepare
 from feedlens.sources.deliveries import current_batches
 from feedlens.sources.lines import coerce_lines, line_failures, parse_lines
 from feedlens.sources.tables import FeedTables
@@ -93,7 +93,7 @@ def store_batches(
     checkpoint_root(spark)
     # Per-delivery counters are small (one row per batch) and feed four writes:
     # measure the records once and keep the result.
-    counted = batches_with_counters(batches, record_counters(records)).checkpoint(eager=True)
+    counted = materialize(batches_with_counters(batches, record_counters(records)), "run-batches")
 
     wh.append_records(records)
     jobs_in = job_rows(counted)
@@ -210,8 +210,8 @@ def apply_redeliveries(
             F.coalesce(F.col("invalid_lines"), F.lit(0)).cast("bigint").alias("invalid_lines"),
             F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("_lines"),
         )
-        .checkpoint(eager=True)
     )
+    report = materialize(report, "redeliveries")
     rejected = report.where(~F.col("accepted")).select("batch_id")
     wh.write("redelivery_failures", failures.join(rejected, "batch_id", "left_semi"))
     accepted = redeliveries.join(report.where("accepted").select("batch_id"), "batch_id", "left_semi")

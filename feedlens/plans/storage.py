@@ -99,8 +99,12 @@ class Warehouse:
         columns["amount"] = amount
         # Amounts are stored with two decimals; NaN is stored as NULL.
         typed = records.select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in RECORD_TABLE_SCHEMA.fields])
+        # Group each delivery's rows before writing so a delivery lands in few
+        # files; adaptive execution splits an oversized delivery over several
+        # tasks and merges small ones.
         (
-            typed.write.mode("overwrite")
+            typed.hint("rebalance", "batch_date", "batch_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_date", "batch_id")
             .parquet(self.records_path)
