@@ -318,7 +318,8 @@ def publish_marts(
     """Write the three marts as tables (each replaced whole and atomically); returns the status mart."""
     t = FeedTables(prepare(spark), root)
     wh = _warehouse(spark, warehouse)
-    metrics = metrics_of(t, as_of)
+    # The metrics feed two marts: compute them once.
+    metrics = materialize(metrics_of(t, as_of), "mart-metrics")
     marts = {
         "mart_source_status": mart_source_status(t.feed_sources, metrics, t.incident_state),
         "mart_daily_quality": mart_daily_quality(metrics, t.feed_sources),
