@@ -17,6 +17,7 @@ from feedlens.plans.common import metrics_of, parquet_batches
 from feedlens.schemas import DEFAULT_AS_OF
 from feedlens.session import prepare
 from feedlens.sources.deliveries import current_batches
+from feedlens.sources.lines import non_blank
 from feedlens.sources.tables import FeedTables
 
 DEFAULT_WINDOW_END = dt.date(2026, 7, 10)
@@ -224,7 +225,7 @@ def batch_audit(spark: SparkSession, root: str) -> DataFrame:
     deliveries = current_batches(t.batch_manifests, None)
     parquet_rows = t.batch_records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("parquet_rows"))
     line_rows = (
-        t.record_drops.where(~F.col("line").rlike(r"^\\s*$"))
+        non_blank(t.record_drops)
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).alias("line_rows"))
     )

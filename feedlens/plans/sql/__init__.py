@@ -1,25 +1,48 @@
 """DuckDB SQL stating what some jobs return, over the input tables as views of the same names.
 
-A file that reads a relation named ``metrics`` gets the metrics SQL prepended
-as a common table expression.
+A file may read the result of another file by a relation name listed in
+``DERIVED``; those results are prepended as common table expressions.
 """
 
+import re
 from pathlib import Path
 
+# Relation name -> file whose result it names.
+DERIVED = {
+    "measures": "batch_measures",
+    "metrics": "calculate_metrics",
+    "incidents_raised": "build_incidents",
+    "source_status": "mart_source_status",
+    "daily_quality": "mart_daily_quality",
+    "incident_summary": "mart_incident_summary",
+}
+
 
 def _text(name: str) -> str:
-    return Path(__file__).with_name(f"{name}.sql").read_text()
+    return Path(__file__).with_name(f"{name}.sql").read_text().strip().rstrip(";")
+
+
+def _code(text: str) -> str:
+    return "\n".join(line.split("--", 1)[0] for line in text.splitlines())
+
+
+def _uses(text: str) -> list[str]:
+    code = _code(text)
+    return [rel for rel in DERIVED if re.search(rf"\b{rel}\b", code)]
 
 
 def reference_sql(name: str) -> str:
+    order: list[str] = []
+
+    def visit(text: str, own: str) -> None:
+        for rel in _uses(text):
+            if DERIVED[rel] != own and rel not in order:
+                visit(_text(DERIVED[rel]), DERIVED[rel])
+                order.append(rel)
+
     body = _text(name)
-    if name == "calculate_metrics" or " metrics" not in body.replace("\n", " "):
+    visit(body, name)
+    if not order:
         return body
-    metrics = "metrics AS (\n" + _text("calculate_metrics") + "\n)"
-    lines = body.splitlines()
-    while lines and (not lines[0].strip() or lines[0].lstrip().startswith("--")):
-        lines.pop(0)
-    stripped = "\n".join(lines)
-    if stripped.upper().startswith("WITH"):
-        return "WITH " + metrics + ",\n" + stripped[4:]
-    return "WITH " + metrics + "\n" + body
+    ctes = ",\n".join(f"{rel} AS (\n{_text(DERIVED[rel])}\n)" for rel in order)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"

@@ -1,0 +1,6 @@
+-- Newest row per source name within the 60-day window.
+SELECT source_name, metric_date, completeness_rate, freshness_lag_minutes, duplicate_rate, null_rate,
+       record_count_delta, schema_drift_flag, failed_jobs_count, total_records
+FROM (SELECT *, row_number() OVER (PARTITION BY source_name ORDER BY metric_date DESC) AS rn
+      FROM daily_quality WHERE metric_date >= DATE '2026-07-10' - INTERVAL 60 DAY AND source_name IS NOT NULL)
+WHERE rn = 1

@@ -1,0 +1,2 @@
+-- Completeness per source and day as a long-format series.
+SELECT metric_date::timestamp AS time, source_name AS metric, completeness_rate::double AS value FROM daily_quality

@@ -1,0 +1,5 @@
+-- Completeness of the lowest-id source per day within the 60-day window.
+SELECT metric_date, completeness_rate::double AS value
+FROM daily_quality
+WHERE metric_date >= DATE '2026-07-10' - INTERVAL 60 DAY
+  AND source_name = (SELECT source_name FROM feed_sources ORDER BY source_id LIMIT 1)

@@ -1,0 +1,3 @@
+-- Unresolved stored incidents, critical first, newest first.
+SELECT row_number() OVER (ORDER BY severity, opened_at DESC, batch_date DESC, source_name, metric_name, incident_id)::int AS position, *
+FROM incident_summary WHERE status IN ('open', 'acknowledged')

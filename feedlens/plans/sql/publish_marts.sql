@@ -1,0 +1,2 @@
+-- The published status mart.
+SELECT * FROM source_status

@@ -1,0 +1,3 @@
+-- The 200 most recently opened stored incidents.
+SELECT row_number() OVER (ORDER BY opened_at DESC, batch_date DESC, source_name, metric_name, incident_id)::int AS position, *
+FROM (SELECT * FROM incident_summary ORDER BY opened_at DESC, batch_date DESC, source_name, metric_name, incident_id LIMIT 200)

@@ -1,0 +1,3 @@
+-- Daily quality rows from 60 days before 2026-07-10 onwards, by date then name.
+SELECT row_number() OVER (ORDER BY metric_date, source_name)::int AS position, *
+FROM daily_quality WHERE metric_date >= DATE '2026-07-10' - INTERVAL 60 DAY

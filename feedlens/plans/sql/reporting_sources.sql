@@ -1,0 +1,4 @@
+-- Sorted names of sources with a row in the 60-day window.
+SELECT row_number() OVER (ORDER BY source_name)::int AS position, source_name
+FROM (SELECT DISTINCT source_name FROM daily_quality
+      WHERE metric_date >= DATE '2026-07-10' - INTERVAL 60 DAY AND source_name IS NOT NULL)

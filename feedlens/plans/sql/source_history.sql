@@ -1,0 +1,5 @@
+-- The fourteen newest daily rows of the lowest-id source.
+SELECT row_number() OVER (ORDER BY metric_date DESC)::int AS position, *
+FROM (SELECT * FROM daily_quality
+      WHERE source_name = (SELECT source_name FROM feed_sources ORDER BY source_id LIMIT 1)
+      ORDER BY metric_date DESC LIMIT 14)

@@ -1,0 +1,4 @@
+-- The status panel, sorted by status code then name.
+SELECT row_number() OVER (ORDER BY status, source_name, source_id)::int AS position, source_name, domain, owner_team,
+       status, completeness_rate, freshness_lag_minutes, duplicate_rate, null_rate, record_count_delta, open_incidents
+FROM source_status

@@ -1,0 +1,9 @@
+-- Status rows with readable labels and four rates at three places.
+SELECT source_name, domain, owner_team, last_batch_date,
+       CASE status WHEN 'healthy' THEN 'Healthy' WHEN 'warning' THEN 'Warning' WHEN 'critical' THEN 'Critical'
+                   WHEN 'no_data' THEN 'No data' ELSE status END AS status,
+       round_even(completeness_rate * 1000, 0) / 1000 AS completeness_rate, freshness_lag_minutes,
+       round_even(duplicate_rate * 1000, 0) / 1000 AS duplicate_rate, round_even(null_rate * 1000, 0) / 1000 AS null_rate,
+       round_even(record_count_delta * 1000, 0) / 1000 AS record_count_delta,
+       schema_drift_flag, failed_jobs_count, open_incidents
+FROM source_status

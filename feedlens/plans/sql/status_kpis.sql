@@ -1,0 +1,5 @@
+-- Headline counts over the status mart.
+SELECT count(*)::bigint AS sources, (count(*) FILTER (WHERE status = 'critical'))::bigint AS critical_sources,
+       (count(*) FILTER (WHERE status = 'warning'))::bigint AS warning_sources,
+       coalesce(sum(open_incidents), 0)::bigint AS open_incidents
+FROM source_status

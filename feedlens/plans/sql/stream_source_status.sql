@@ -1,0 +1,2 @@
+-- Status board over the final streamed metrics.
+SELECT * FROM source_status

@@ -1,0 +1,3 @@
+-- Active sources in triage order: status code, most unresolved incidents, name.
+SELECT row_number() OVER (ORDER BY status, open_incidents DESC, source_name, source_id)::int AS position, *
+FROM source_status

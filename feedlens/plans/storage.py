@@ -120,11 +120,12 @@ class Warehouse:
     def records(self) -> DataFrame:
         """Stored records of the current delivery of every batch key.
 
-        The semi join on the partition column lets Spark prune the partitions
-        of superseded deliveries at the scan.
+        A delivery is identified by its batch_id alone (a record may carry a
+        batch_date other than its manifest's). The semi join on that partition
+        column lets Spark prune the partitions of superseded deliveries.
         """
-        current = self.read("batches").select("batch_id", "batch_date")
+        current = self.read("batches").select("batch_id")
         rows = self.all_record_rows()
-        return rows.join(current, ["batch_date", "batch_id"], "left_semi").select(
+        return rows.join(current, "batch_id", "left_semi").select(
             *[f.name for f in RECORD_TABLE_SCHEMA.fields]
         )

@@ -1,6 +1,7 @@
 """Helpers to compare Spark results with DuckDB SQL over the same Parquet tables."""
 
 import math
+from decimal import Decimal
 import os
 
 import duckdb
@@ -24,6 +25,8 @@ def _norm(v):
         v = v.item()
     if isinstance(v, bool):
         return v
+    if isinstance(v, Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None

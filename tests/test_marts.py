@@ -1,38 +1,8 @@
-"""Marts, roll-ups and delivery reports against DuckDB SQL on the tables, and status rules on hand-built rows."""
+"""Status rules of the source status mart on hand-built rows."""
 
 import datetime as dt
 
-import pytest
-
 from feedlens.operators.marts import mart_source_status
-from feedlens.plans import audits, reports
-from feedlens.plans.sql import reference_sql
-
-from oracle import assert_same
-
-JOBS = [
-    ("mart_source_status", reports.mart_source_status),
-    ("mart_daily_quality", reports.mart_daily_quality),
-    ("mart_incident_summary", reports.mart_incident_summary),
-    ("latest_metrics", reports.latest_metrics),
-    ("open_incident_rollup", reports.open_incident_rollup),
-    ("team_incident_rollup", reports.team_incident_rollup),
-    ("open_incident_count", reports.open_incident_count),
-    ("build_incidents", reports.build_incidents),
-    ("current_deliveries", audits.current_deliveries),
-    ("missing_deliveries", audits.missing_deliveries),
-    ("check_foreign_keys", audits.check_foreign_keys),
-]
-
-
-@pytest.mark.parametrize("name,job", JOBS, ids=[n for n, _ in JOBS])
-def test_job_matches_sql(spark, sf001, name, job):
-    assert_same(job(spark, sf001), reference_sql(name), sf001)
-
-
-@pytest.mark.parametrize("name,job", JOBS[:4] + JOBS[8:], ids=[n for n, _ in JOBS[:4] + JOBS[8:]])
-def test_job_matches_sql_on_odd_rows(spark, odd, name, job):
-    assert_same(job(spark, odd), reference_sql(name), odd)
 
 
 def test_status_rules(spark):
