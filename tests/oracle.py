@@ -1,5 +1,6 @@
 """Helpers to compare Spark results with DuckDB SQL over the same Parquet tables."""
 
+import json
 import math
 from decimal import Decimal
 import os
@@ -40,10 +41,21 @@ def _norm(v):
     return v
 
 
-def rows(pdf, columns):
+def _json_text(v):
+    """JSON text in one canonical form: equal JSON compares equal whatever its formatting."""
+    if v is None or v is pd.NA:
+        return None
+    try:
+        return json.dumps(json.loads(v), sort_keys=True, ensure_ascii=True)
+    except (TypeError, ValueError):
+        return v
+
+
+def rows(pdf, columns, json_columns=("payload",)):
     out = []
     for rec in pdf[list(columns)].itertuples(index=False):
-        out.append(tuple(str(_norm(x)) for x in rec))
+        values = [_json_text(x) if c in json_columns else x for c, x in zip(columns, rec)]
+        out.append(tuple(str(_norm(x)) for x in values))
     return sorted(out)
 
 
