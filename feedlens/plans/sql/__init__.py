@@ -18,6 +18,9 @@ DERIVED = {
     "line_failures": "validate_records",
     "coerced_lines": "coerce_records",
     "redeliveries": "redelivery_outcomes",
+    "row_findings": "check_row_constraints",
+    "key_findings": "check_unique_keys",
+    "reference_findings": "check_foreign_keys",
 }
 
 
