@@ -130,14 +130,18 @@ def reporting_sources(daily: DataFrame, as_of_date: dt.date | str, days: int = 6
     return with_position(names, [F.col("source_name")])
 
 
+def trend(daily: DataFrame, metric: str, as_of_date: dt.date | str, days: int = 60) -> DataFrame:
+    """Daily series (metric_date, value) of one metric over the window of ``daily``."""
+    if metric not in TREND_METRICS:
+        raise ValueError(f"metric must be one of {', '.join(TREND_METRICS)}; got {metric!r}")
+    return quality_window(daily, as_of_date, days).select("metric_date", F.col(metric).cast("double").alias("value"))
+
+
 def metric_trend(
     daily: DataFrame, source_name: str, metric: str = "completeness_rate", as_of_date="2026-07-10", days: int = 60
 ) -> DataFrame:
     """Daily series of one metric for one source within the window."""
-    if metric not in TREND_METRICS:
-        raise ValueError(f"metric must be one of {', '.join(TREND_METRICS)}; got {metric!r}")
-    window = quality_window(daily, as_of_date, days).where(F.col("source_name") == F.lit(source_name))
-    return window.select("metric_date", F.col(metric).cast("double").alias("value"))
+    return trend(daily.where(F.col("source_name") == F.lit(source_name)), metric, as_of_date, days)
 
 
 def newest_days(daily: DataFrame, limit: int = 14) -> DataFrame:

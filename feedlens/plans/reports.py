@@ -181,11 +181,8 @@ def metric_trend(
     t = _tables(spark, root)
     daily = _daily_of(t)
     if source_name is None:
-        if metric not in analysis.TREND_METRICS:
-            raise ValueError(f"metric must be one of {', '.join(analysis.TREND_METRICS)}; got {metric!r}")
-        window = analysis.quality_window(daily, as_of_date, days)
-        window = window.join(_first_source_name(t), "source_name", "left_semi")
-        return window.select("metric_date", F.col(metric).cast("double").alias("value"))
+        first = daily.join(_first_source_name(t), "source_name", "left_semi").select(*daily.columns)
+        return analysis.trend(first, metric, as_of_date, days)
     return analysis.metric_trend(daily, source_name, metric, as_of_date, days)
 
 
