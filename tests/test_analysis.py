@@ -90,3 +90,24 @@ def test_window_queries_on_tables(spark, sf001):
     assert [r.metric_date for r in history] == sorted((r.metric_date for r in history), reverse=True)
     names = [r.source_name for r in reports.reporting_sources(spark, sf001).orderBy("position").collect()]
     assert names == sorted(names)
+
+
+def test_ad_hoc_sql_binds_named_parameters(spark, sf001):
+    got = reports.sql_query(
+        spark, sf001,
+        "SELECT source_name, status FROM mart_source_status WHERE status = :status ORDER BY source_name",
+        {"status": "critical"},
+    ).collect()
+    want = sorted(
+        r.source_name for r in reports.mart_source_status(spark, sf001).collect() if r.status == "critical"
+    )
+    assert [r.source_name for r in got] == want
+    default = reports.sql_query(spark, sf001).collect()
+    unresolved = [
+        r for r in reports.mart_incident_summary(spark, sf001).collect()
+        if r.status in ("open", "acknowledged") and r.severity == "critical"
+    ]
+    assert sum(r.unresolved for r in default) == len(unresolved)
+    counts = reports.sql_query(spark, sf001, "SELECT count(*) AS n FROM batch_records WHERE batch_date >= :day",
+                               {"day": dt.date(2026, 5, 1)}).first()
+    assert counts.n == spark.read.parquet(f"{sf001}/batch_records.parquet").where("batch_date >= '2026-05-01'").count()
