@@ -44,6 +44,11 @@ class Warehouse:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder exists, on any file system Spark can reach."""
+        fs, hpath = self._fs(path)
+        return bool(fs.exists(hpath))
+
     def _versions(self, table: str) -> list[int]:
         """Committed versions of a keyed table, oldest first."""
         fs, path = self._fs(f"{self.root}/{table}")
@@ -112,8 +117,7 @@ class Warehouse:
 
     def all_record_rows(self) -> DataFrame:
         """Every stored record row of every delivery, current or superseded."""
-        fs, path = self._fs(self.records_path)
-        if not fs.exists(path):
+        if not self.exists(self.records_path):
             return self.spark.createDataFrame([], RECORD_TABLE_SCHEMA)
         return self.spark.read.schema(RECORD_TABLE_SCHEMA).parquet(self.records_path)
 

@@ -186,7 +186,11 @@ def streamed_metrics(wh: Warehouse, sources: DataFrame, as_of: dt.datetime = DEF
     deliveries = wh.read("stream_deliveries")
     counters = wh.read("stream_counters") if wh.has("stream_counters") else None
     ids_path = f"{wh.root}/stream_ids"
-    distinct = spark.read.parquet(ids_path).groupBy("batch_id").agg(F.count(F.lit(1)).alias("distinct_ids"))
+    if wh.exists(ids_path):
+        ids = spark.read.parquet(ids_path)
+    else:
+        ids = spark.createDataFrame([], "batch_id bigint, external_record_id string")
+    distinct = ids.groupBy("batch_id").agg(F.count(F.lit(1)).alias("distinct_ids"))
     if counters is None:
         counted = deliveries.withColumn("n", F.lit(0).cast("bigint"))
         for c in ("missing_critical", "missing_measured", "id_values", "distinct_ids"):
