@@ -190,3 +190,12 @@ def test_registry_upsert(spark):
     assert beta.created_at == dt.datetime(2025, 1, 2)
     new_ids = {got["zeta"].source_id, got["Beta "].source_id}
     assert new_ids == {6, 7} and got["zeta"].created_at == AS_OF and got["zeta"].is_active
+
+
+def test_two_ranges_equal_one_run(spark, sf001, scratch):
+    whole = Warehouse(spark, os.path.join(scratch, "whole"))
+    monitor.run_monitor(spark, sf001, whole, start_date=D, days=60)
+    split = Warehouse(spark, os.path.join(scratch, "split"))
+    monitor.run_monitor(spark, sf001, split, start_date=D, days=25)
+    monitor.run_monitor(spark, sf001, split, start_date=D + dt.timedelta(days=25), days=35)
+    assert _snapshot(split) == _snapshot(whole)
