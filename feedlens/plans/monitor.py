@@ -57,6 +57,22 @@ def _existing(wh: Warehouse, table: str, seed: DataFrame) -> DataFrame:
     return wh.read(table) if wh.has(table) else seed
 
 
+def upsert_by_batch(wh: Warehouse, table: str, incoming: DataFrame) -> DataFrame:
+    """Replace the incoming batch keys of a date-partitioned table; only the dates they touch are rewritten."""
+    merged = replace_by_key(wh.existing_dates(table, incoming), incoming, BATCH_KEY) if wh.has(table) else incoming
+    return wh.write_dates(table, merged)
+
+
+def merge_incidents_by_date(wh: Warehouse, seed: DataFrame, raised: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Merge raised incidents into the stored ones, rewriting only the dates they touch.
+
+    The first merge starts from ``seed``, the incidents stored by earlier
+    runs, and writes all of their dates.
+    """
+    stored = wh.existing_dates("incidents", raised) if wh.has("incidents") else seed
+    return wh.write_dates("incidents", merge_incidents(stored, raised, as_of))
+
+
 def validate_before_write(records: DataFrame, sample: int = 20) -> None:
     """Check every chosen record before anything is written; raise with examples on failure."""
     columns = set(records.columns)
@@ -97,18 +113,16 @@ def store_batches(
 
     wh.append_records(records)
     jobs_in = job_rows(counted)
-    wh.write("jobs", replace_by_key(_existing(wh, "jobs", jobs_in.limit(0)), jobs_in, BATCH_KEY))
-    batches_in = batch_rows(counted, as_of)
-    wh.write("batches", replace_by_key(_existing(wh, "batches", batches_in.limit(0)), batches_in, BATCH_KEY))
+    upsert_by_batch(wh, "jobs", jobs_in)
+    upsert_by_batch(wh, "batches", batch_rows(counted, as_of))
 
     metrics_in = metrics_from_counted(counted, t.feed_sources, as_of)
     reject_repeated_keys(metrics_in, BATCH_KEY, "incoming metrics")
-    wh.write("metrics", replace_by_key(_existing(wh, "metrics", metrics_in.limit(0)), metrics_in, BATCH_KEY))
+    upsert_by_batch(wh, "metrics", metrics_in)
     run_metrics = wh.read("metrics").join(counted.select(*BATCH_KEY), BATCH_KEY, "left_semi")
 
     raised = build_incidents(run_metrics, t.feed_sources, thresholds)
-    stored = _existing(wh, "incidents", t.incident_state.select(*INCIDENT_COLUMNS))
-    wh.write("incidents", merge_incidents(stored, raised, as_of))
+    merge_incidents_by_date(wh, t.incident_state.select(*INCIDENT_COLUMNS), raised, as_of)
 
     tagged = run_metrics.select(F.lit("m").alias("kind"), F.col("total_records")).unionByName(
         raised.select(F.lit("i").alias("kind"), F.lit(None).cast("bigint").alias("total_records"))
@@ -251,7 +265,7 @@ def append_records(spark: SparkSession, root: str, warehouse: str | None = None)
     wh.append_records(records)
     counted = batches_with_counters(batches, records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")))
     batches_in = batch_rows(counted)
-    wh.write("batches", replace_by_key(_existing(wh, "batches", batches_in.limit(0)), batches_in, BATCH_KEY))
+    upsert_by_batch(wh, "batches", batches_in)
     return wh.records()
 
 
@@ -262,7 +276,7 @@ def upsert_jobs(spark: SparkSession, root: str, warehouse: str | None = None) ->
     batches = current_batches(t.batch_manifests)
     counts = t.batch_records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     jobs_in = job_rows(batches_with_counters(batches, counts))
-    return wh.write("jobs", replace_by_key(_existing(wh, "jobs", jobs_in.limit(0)), jobs_in, BATCH_KEY))
+    return upsert_by_batch(wh, "jobs", jobs_in)
 
 
 def upsert_sources(spark: SparkSession, root: str, warehouse: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -277,10 +291,9 @@ def upsert_incidents(spark: SparkSession, root: str, warehouse: str | None = Non
     """Merge incidents raised on every current batch into the stored incidents."""
     t = FeedTables(prepare(spark), root)
     wh = _warehouse(spark, warehouse)
-    existing = _existing(wh, "incidents", t.incident_state.select(*INCIDENT_COLUMNS))
     raised = build_incidents(metrics_of(t, as_of), t.feed_sources)
     reject_repeated_keys(raised, INCIDENT_KEY, "incoming incidents")
-    return wh.write("incidents", merge_incidents(existing, raised, as_of))
+    return merge_incidents_by_date(wh, t.incident_state.select(*INCIDENT_COLUMNS), raised, as_of)
 
 
 def replace_batches(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

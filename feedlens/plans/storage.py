@@ -3,12 +3,17 @@
 Plain Parquet has no MERGE or DELETE, so the warehouse uses two layouts that
 make every write idempotent and crash-safe without them:
 
-* Keyed tables (sources, jobs, batches, metrics, incidents, marts) hold one
-  row per key and are small next to the records. Each write produces a new
-  immutable version folder ``<table>/v=<n>``; Spark's job commit marker
-  ``_SUCCESS`` makes a version visible, so readers never see a partly written
-  table and a crashed write is simply ignored. A merge reads the committed
-  version and writes the next one, never the folder it is reading.
+* Tables keyed by batch (jobs, batches, metrics, incidents) are partitioned
+  by ``batch_date``. A merge computes the new content of the dates it touches
+  only, stages it under the checkpoint folder (so the job never overwrites
+  what it reads), then replaces just those date partitions with dynamic
+  partition overwrite. Merges never remove a key, so a touched date always
+  keeps rows; an interrupted write is repaired by running the merge again.
+* Whole tables that readers must see switch atomically (the registry, the
+  published marts, streaming results) are written as immutable versions
+  ``<table>/v=<n>``; Spark's job commit marker ``_SUCCESS`` makes a version
+  visible, so readers never see a partly written table and a crashed write is
+  simply ignored.
 * Records are appended under ``records/batch_date=<d>/batch_id=<id>`` with
   dynamic partition overwrite: writing a delivery again replaces only its own
   partition, so retries cannot duplicate rows. The batches table names the
@@ -27,8 +32,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.schemas import RECORD_TABLE_SCHEMA
-from feedlens.session import scratch_path
+from feedlens.schemas import INCIDENT_COLUMNS, METRICS_TABLE_COLUMNS, RECORD_TABLE_SCHEMA
+from feedlens.session import materialize, scratch_path
+
+# Tables partitioned by batch_date, with their column order.
+DATED_TABLES = {
+    "jobs": ("source_id", "batch_date", "started_at", "finished_at", "status", "error_message", "inserted_records"),
+    "batches": (
+        "source_id", "batch_date", "batch_id", "received_at", "schema_version", "schema_hash",
+        "expected_schema_hash", "row_count", "created_at",
+    ),
+    "metrics": METRICS_TABLE_COLUMNS,
+    "incidents": INCIDENT_COLUMNS,
+}
 
 class Warehouse:
     """The stored tables of one monitor deployment under ``root``."""
@@ -72,17 +88,53 @@ class Warehouse:
     # ---- keyed tables --------------------------------------------------------
 
     def has(self, table: str) -> bool:
+        if table in DATED_TABLES:
+            # Partitions appear only at job commit (writes stage in a hidden folder first).
+            fs, path = self._fs(f"{self.root}/{table}")
+            if not fs.exists(path):
+                return False
+            return any(s.getPath().getName().startswith("batch_date=") for s in fs.listStatus(path))
         return bool(self._versions(table))
 
     def read(self, table: str) -> DataFrame:
-        """The latest committed version of a keyed table."""
+        """A stored table: the partitioned table, or the latest committed version."""
+        if table in DATED_TABLES:
+            if not self.has(table):
+                raise FileNotFoundError(f"table {table!r} has not been written under {self.root}")
+            stored = self.spark.read.parquet(f"{self.root}/{table}")
+            columns = [
+                F.col(c).cast("date").alias(c) if c == "batch_date" else F.col(c) for c in DATED_TABLES[table]
+            ]
+            return stored.select(*columns)
         versions = self._versions(table)
         if not versions:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
         return self.spark.read.parquet(f"{self.root}/{table}/v={versions[-1]:08d}")
 
+    def existing_dates(self, table: str, dates: DataFrame) -> DataFrame:
+        """Stored rows of ``table`` on the batch dates listed in ``dates`` (pruned to those partitions)."""
+        return self.read(table).join(dates.select("batch_date").distinct(), "batch_date", "left_semi")
+
+    def write_dates(self, table: str, df: DataFrame) -> DataFrame:
+        """Replace the batch-date partitions present in ``df`` with its rows; other dates stay.
+
+        ``df`` must hold the complete new content of every date it contains.
+        It is staged first, because it is usually computed from the very
+        partitions being replaced.
+        """
+        staged = materialize(df.select(*DATED_TABLES[table]), f"stage-{table}")
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_date")
+            .parquet(f"{self.root}/{table}")
+        )
+        return self.read(table) if self.has(table) else staged
+
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``table`` and return it as read back."""
+        if table in DATED_TABLES:
+            raise ValueError(f"{table!r} is partitioned by batch_date; use write_dates")
         existing = self._all_version_numbers(table)
         version = (existing[-1] + 1) if existing else 1
         path = f"{self.root}/{table}/v={version:08d}"
