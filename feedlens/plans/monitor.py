@@ -57,20 +57,20 @@ def _existing(wh: Warehouse, table: str, seed: DataFrame) -> DataFrame:
     return wh.read(table) if wh.has(table) else seed
 
 
-def upsert_by_batch(wh: Warehouse, table: str, incoming: DataFrame) -> DataFrame:
+def upsert_by_batch(wh: Warehouse, table: str, incoming: DataFrame) -> None:
     """Replace the incoming batch keys of a date-partitioned table; only the dates they touch are rewritten."""
     merged = replace_by_key(wh.existing_dates(table, incoming), incoming, BATCH_KEY) if wh.has(table) else incoming
-    return wh.write_dates(table, merged)
+    wh.write_dates(table, merged)
 
 
-def merge_incidents_by_date(wh: Warehouse, seed: DataFrame, raised: DataFrame, as_of: dt.datetime) -> DataFrame:
+def merge_incidents_by_date(wh: Warehouse, seed: DataFrame, raised: DataFrame, as_of: dt.datetime) -> None:
     """Merge raised incidents into the stored ones, rewriting only the dates they touch.
 
     The first merge starts from ``seed``, the incidents stored by earlier
     runs, and writes all of their dates.
     """
     stored = wh.existing_dates("incidents", raised) if wh.has("incidents") else seed
-    return wh.write_dates("incidents", merge_incidents(stored, raised, as_of))
+    wh.write_dates("incidents", merge_incidents(stored, raised, as_of))
 
 
 def validate_before_write(records: DataFrame, sample: int = 20) -> None:
@@ -276,7 +276,8 @@ def upsert_jobs(spark: SparkSession, root: str, warehouse: str | None = None) ->
     batches = current_batches(t.batch_manifests)
     counts = t.batch_records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     jobs_in = job_rows(batches_with_counters(batches, counts))
-    return upsert_by_batch(wh, "jobs", jobs_in)
+    upsert_by_batch(wh, "jobs", jobs_in)
+    return wh.read("jobs")
 
 
 def upsert_sources(spark: SparkSession, root: str, warehouse: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -293,7 +294,8 @@ def upsert_incidents(spark: SparkSession, root: str, warehouse: str | None = Non
     wh = _warehouse(spark, warehouse)
     raised = build_incidents(metrics_of(t, as_of), t.feed_sources)
     reject_repeated_keys(raised, INCIDENT_KEY, "incoming incidents")
-    return merge_incidents_by_date(wh, t.incident_state.select(*INCIDENT_COLUMNS), raised, as_of)
+    merge_incidents_by_date(wh, t.incident_state.select(*INCIDENT_COLUMNS), raised, as_of)
+    return wh.read("incidents")
 
 
 def replace_batches(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

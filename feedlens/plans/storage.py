@@ -115,21 +115,23 @@ class Warehouse:
         """Stored rows of ``table`` on the batch dates listed in ``dates`` (pruned to those partitions)."""
         return self.read(table).join(dates.select("batch_date").distinct(), "batch_date", "left_semi")
 
-    def write_dates(self, table: str, df: DataFrame) -> DataFrame:
+    def write_dates(self, table: str, df: DataFrame) -> None:
         """Replace the batch-date partitions present in ``df`` with its rows; other dates stay.
 
         ``df`` must hold the complete new content of every date it contains.
-        It is staged first, because it is usually computed from the very
-        partitions being replaced.
+        Once the table exists it is staged first, because it is then computed
+        from the very partitions being replaced. Rows are grouped by date so
+        each date partition gets few files.
         """
-        staged = materialize(df.select(*DATED_TABLES[table]), f"stage-{table}")
+        rows = df.select(*DATED_TABLES[table])
+        staged = materialize(rows, f"stage-{table}") if self.has(table) else rows
         (
-            staged.write.mode("overwrite")
+            staged.hint("rebalance", "batch_date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_date")
             .parquet(f"{self.root}/{table}")
         )
-        return self.read(table) if self.has(table) else staged
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``table`` and return it as read back."""
