@@ -15,3 +15,11 @@ def test_run_publish_and_audit(spark, sf001, scratch):
     assert sum(v for k, v in published.items() if k != "command") > 0
     audited = main(["audit", "--tables", sf001, "--output", os.path.join(scratch, "audit")], spark)
     assert set(audited) == {"command", "row_constraints", "unique_keys", "foreign_keys", "record_lines"}
+
+
+def test_reingest_reports_accepted_and_rejected(spark, sf001, scratch):
+    warehouse = os.path.join(scratch, "wh")
+    main(["run", "--tables", sf001, "--warehouse", warehouse], spark)
+    summary = main(["reingest", "--tables", sf001, "--warehouse", warehouse], spark)
+    assert summary["command"] == "reingest"
+    assert summary.get("accepted", 0) + summary.get("rejected", 0) > 0

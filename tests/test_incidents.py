@@ -143,3 +143,14 @@ def test_classify_reports_every_metric(spark):
     assert got["completeness_rate"] == ("warning", 0.95)
     assert got["null_rate"] == (None, None)
     assert len(got) == 5
+
+
+def test_thresholds_from_nested_config():
+    config = {
+        "global": {"failed_jobs_count_max": 1},
+        "severity": {"warning": dict(DEFAULT_WARNING), "critical": dict(DEFAULT_CRITICAL, null_rate_max=0.2)},
+    }
+    built = Thresholds.from_mapping(config)
+    assert built.failed_jobs_count_max == 1 and built.critical["null_rate_max"] == 0.2
+    with pytest.raises(ValueError, match="severity.critical missing keys"):
+        Thresholds.from_mapping({"severity": {"warning": dict(DEFAULT_WARNING)}})
