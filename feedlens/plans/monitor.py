@@ -207,7 +207,8 @@ def apply_redeliveries(
     redeliveries = current_batches(t.batch_manifests, "jsonl")
     lines = t.record_drops.join(redeliveries.select("batch_id"), "batch_id", "left_semi")
     parsed = parse_lines(lines)
-    failures = line_failures(parsed)
+    # Failures feed both the outcome per redelivery and the failure report: find them once.
+    failures = materialize(line_failures(parsed), "redelivery-failures")
     per_batch_failures = failures.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("failures"),
         F.count_distinct("line_no").alias("invalid_lines"),
