@@ -37,3 +37,13 @@ def test_positions_on_empty_input(spark):
 def test_positions_with_one_row(spark):
     df = spark.createDataFrame([(5, dt.date(2026, 1, 1))], "id long, d date")
     assert [tuple(r) for r in with_position(df, [F.col("d")]).collect()] == [(1, 5, dt.date(2026, 1, 1))]
+
+
+def test_record_level_shuffle_carries_only_id_pairs(spark, sf001):
+    plan = _plan(quality.calculate_metrics(spark, sf001))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    pair_shuffles = [line for line in exchanges if "external_record_id" in line]
+    assert len(pair_shuffles) == 1
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "batch_records" in line]
+    narrow = [line for line in scans if "ReadSchema: struct<batch_id:bigint,external_record_id:string>" in line]
+    assert narrow, scans
