@@ -6,11 +6,14 @@ Jobs receive a session they did not build. They set only what changes results
 
 from __future__ import annotations
 
-import tempfile
+import atexit
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+_CREATED: list[tuple[object, object]] = []
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session clock to UTC: all feed timestamps are UTC without zone."""
@@ -19,24 +22,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables.
 
-    On a cluster this setting must name shared storage; it is read, never
-    invented. Only a local-mode session without the setting (a laptop or a
-    test) gets a private scratch folder, because there every task sees the
-    same disk.
+    ``spark.checkpoint.dir`` names it. A session without that setting uses a
+    folder under ``spark.sql.warehouse.dir``, which all executors share too.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints and job tables"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedlens-ckpt-"))
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
     return sc.getCheckpointDir()
 
 
@@ -45,12 +39,31 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/feedlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@atexit.register
+def _delete_intermediate() -> None:
+    for files, path in _CREATED:
+        try:
+            files.delete(path, True)
+        except (Py4JError, OSError):
+            return  # the JVM has ended before Python; its files stay in the shared folder
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Cuts lineage like ``checkpoint()``, but computes the plan a single time
-    and keeps the result readable by every executor if one is lost.
+    and keeps the result readable by every executor if one is lost. The copy
+    is deleted when the program ends, since results read it lazily.
     """
-    path = scratch_path(df.sparkSession, label)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    _CREATED.append((target.getFileSystem(spark._jsc.hadoopConfiguration()), target))
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
