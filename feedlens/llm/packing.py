@@ -26,41 +26,66 @@ from feedlens.session import materialize
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 #: Distinct words whose token ids a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 #: A single space between other characters always starts a new token, so texts may be tokenized in parts cut there.
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 _ODD_SPACE = re.compile(r" \s|\s |^ | $")
 
 
+#: How byte-level BPE cuts a text before it merges bytes.
+_PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer words are left to the tokenizers library, whose time does not grow with the square of their length.
+_LONG_WORD = 200
+
+
+def _byte_of() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class WordTokenizer:
-    """A byte-level BPE tokenizer that encodes each distinct word once."""
+    """A byte-level BPE tokenizer that encodes each distinct word once.
+
+    Words are merged by tiktoken, several times faster than by the tokenizers
+    library, from the vocabulary in the tokenizer's own file. In such a
+    vocabulary ids have the order of the merges, so both give the same ids.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
         self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
-        vocabulary = self.model.get_vocab()
+        vocabulary = self.model.get_vocab(with_added_tokens=False)
+        byte = _byte_of()
+        ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in self.special}
+        self.merger = tiktoken.Encoding("words", pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.starts_word[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
         self.words: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4")
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
         if len(self.words) + len(words) > REMEMBERED_WORDS:
             self.words.clear()
+        self.words.update((w, self._ids(" " + w)) for w in words if len(w) > _LONG_WORD)
+        words = [w for w in words if len(w) <= _LONG_WORD]
         for i in range(0, len(words), 5000):
             some = words[i : i + 5000]
-            ids = self._ids(" " + " ".join(some))
+            ids = self.merger.encode_to_numpy(" " + " ".join(some), disallowed_special=()).astype("<u4")
             starts = np.flatnonzero(self.starts_word[ids])
             if len(starts) == len(some):
-                self.words.update(zip(some, (x.tobytes() for x in np.split(ids, starts[1:])), strict=True))
+                raw, ends = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+                self.words.update((w, raw[a:b]) for w, a, b in zip(some, ends, ends[1:], strict=False))
             else:  # some words have more than one token that starts with a space
-                self.words.update((w, self._ids(" " + w).tobytes()) for w in some)
+                self.words.update((w, self._ids(" " + w)) for w in some)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
@@ -75,7 +100,7 @@ class WordTokenizer:
         if new:
             self._learn(list(new))
         return [
-            self._ids(t).tobytes() if w else self._ids(p[0]).tobytes() + b"".join(map(self.words.__getitem__, p[1:]))
+            self._ids(t) if w else self._ids(p[0]) + b"".join(map(self.words.__getitem__, p[1:]))
             for t, w, p in zip(texts, whole, parts, strict=True)
         ]
 
