@@ -217,7 +217,7 @@ def score_toxicity(
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shared.value.score(part) for part in text_slices(texts, 1 << 20)] or [[]]))
+        return pa.array(np.concatenate([shared.value.score(part) for part in text_slices(texts)] or [[]]))
 
     return documents.withColumn(name, score(F.col(text_column)))
 

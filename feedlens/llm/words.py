@@ -66,7 +66,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def text_slices(column: pa.Array, size: int = 4 * SLICE) -> Iterator[list[bytes]]:
+def text_slices(column: pa.Array, size: int = SLICE) -> Iterator[list[bytes]]:
     """The texts of an Arrow column as UTF-8, some MB at a time; null counts as empty."""
     part: list[bytes] = []
     held = 0
