@@ -68,9 +68,10 @@ class TemplateIndex:
         return [sorted(f, key=lambda x: (x["first_byte"], x["license"])) for f in found]
 
     def _verify(self, batch, runs: np.ndarray, start: int, n: int, template: tuple, found: list[list[dict]]) -> None:
-        """Add what the window from ``start`` has of the template in one text, unless it was found before."""
+        """Add what lies around the window from ``start`` of the template, unless it was found before."""
         name, length, shingles = template
-        places = np.flatnonzero(np.isin(runs[start : start + 2 * n], shingles)) + start
+        before = max(0, start - n)
+        places = np.flatnonzero(np.isin(runs[before : start + 3 * n], shingles)) + before
         owner = np.searchsorted(batch.first, places, "right") - 1
         whole = places + length <= batch.first[owner + 1]
         for text in np.unique(owner[whole]):
