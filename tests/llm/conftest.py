@@ -1,5 +1,3 @@
-import zlib
-
 import pytest
 
 
@@ -26,6 +24,3 @@ def tables(tmp_path_factory):
 
     return write
 
-
-def held_out(doc_id):
-    return zlib.crc32(str(doc_id).encode()) % 5 == 0
