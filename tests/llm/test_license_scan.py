@@ -7,7 +7,7 @@ MIT = NOTICES["MIT"][1]
 def test_notices_whole_reworded_and_cut(spark, documents):
     filler = "nothing of this kind is said in these words " * 30
     reworded = MIT.replace("software and associated", "program and related").upper()
-    texts = [filler + MIT + filler, reworded, MIT[:150], "Licensed under CC BY-NC 4.0.", filler, "", None, filler * 300 + MIT]
+    texts = [f"{filler}{MIT} {filler}", reworded, MIT[:150], "Licensed under CC BY-NC 4.0.", filler, "", None, filler * 300 + MIT]
     found = find_licenses(documents(texts)).orderBy("doc_id").collect()
     assert [[x.license for x in r.licenses] for r in found] == [["MIT"], ["MIT"], [], ["CC-BY-NC-4.0"], [], [], [], ["MIT"]]
     first = found[0].licenses[0]
