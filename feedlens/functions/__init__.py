@@ -3,17 +3,13 @@
 from feedlens.functions.columns import (
     is_missing,
     lenient_timestamp,
-    python_float_text,
     round_half_even,
-    safe_ratio,
 )
 from feedlens.functions.ranking import with_position
 
 __all__ = [
     "is_missing",
     "lenient_timestamp",
-    "python_float_text",
     "round_half_even",
-    "safe_ratio",
     "with_position",
 ]

@@ -6,9 +6,6 @@ code generation; none calls back into Python.
 
 from __future__ import annotations
 
-import math
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,34 +40,25 @@ def round_half_even(x: Column, places: int) -> Column:
     )
 
 
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` as doubles, NULL when the denominator is 0."""
-    return F.when(denominator != 0, numerator.cast("double") / denominator.cast("double"))
-
-
-def python_float_text(value: float) -> str:
-    """A float as Python prints it, but always in plain decimal notation.
-
-    The shortest decimal that reads back to the same double, with at least one
-    fractional digit: 180.0, 0.1, 0.0001, 0.00001.
-    """
-    value = float(value)
-    if not math.isfinite(value):
-        raise ValueError(f"threshold must be finite: {value!r}")
-    text = repr(value)
-    if "e" in text or "E" in text:
-        text = format(Decimal(text), "f")
-    if "." not in text:
-        text += ".0"
-    return text
-
-
 def lenient_timestamp(text: Column) -> Column:
     """Parse ISO 8601 date-and-time text to a UTC timestamp, NULL when it is not one.
 
     Accepts ``T`` or a space between date and time, an optional fraction and an
-    optional ``Z`` or numeric offset; text without zone is read as UTC (the
-    session clock). A bare date or free text is not a timestamp.
+    optional ``Z`` or ``+00:00``; text without zone is read as UTC (the session
+    clock). A bare date, another offset or free text is not a timestamp.
     """
-    shape = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+    shape = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|\+00:00)?$"
     return F.when(text.rlike(shape), text.try_cast("timestamp"))
+
+
+def json_keys(text: Column) -> Column:
+    """Top-level keys of a text that is exactly one JSON object; NULL for anything else.
+
+    Spark's JSON functions stop after the first value. The text is therefore
+    read as the first element of an array with a known second one, which is
+    only found there if nothing else follows the object.
+    """
+    end = "end of the object"
+    pair = F.concat(F.lit("["), text, F.lit(f',"{end}"]'))
+    alone = (F.json_array_length(pair) == 2) & (F.get_json_object(pair, "$[1]") == end)
+    return F.when(alone, F.json_object_keys(text))

@@ -13,29 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedlens.session import checkpoint_root, materialize
+from feedlens.session import materialize
 
+_ROW = "_position_row"
 _PART = "_position_part"
-_LOCAL = "_position_local"
-
-
-def _number_partition(batches):
-    import pyarrow as pa
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    seen = 0
-    for batch in batches:
-        size = batch.num_rows
-        columns = list(batch.columns) + [
-            pa.array([part] * size, type=pa.int32()),
-            pa.array(range(seen + 1, seen + size + 1), type=pa.int64()),
-        ]
-        names = list(batch.schema.names) + [_PART, _LOCAL]
-        seen += size
-        yield pa.RecordBatch.from_arrays(columns, names=names)
+#: Spark's row ids hold the partition above this many bits, and the row's number in it below.
+_ROW_BITS = 33
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
@@ -44,21 +28,15 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     ``order`` must be a total order (end it with the key columns) so that the
     numbering is the same on every run.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = T.StructType(
-        list(ranged.schema.fields)
-        + [T.StructField(_PART, T.IntegerType()), T.StructField(_LOCAL, T.LongType())]
-    )
-    # Materialize once so both uses below read identical partitions even if
-    # a task is retried or adaptive execution merges partitions.
-    numbered = materialize(ranged.mapInArrow(_number_partition, schema), "positions")
-    sizes = numbered.groupBy(_PART).agg(F.max(_LOCAL).alias("_size"))
+    # Stored once, so that both uses below read the same ids even if a task runs again.
+    numbered = materialize(ranged.withColumn(_ROW, F.monotonically_increasing_id()), "positions")
+    numbered = numbered.withColumn(_PART, F.shiftright(_ROW, _ROW_BITS))
+    sizes = numbered.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     # One row per partition: bounded by the partition count, safe to broadcast.
     joined = numbered.join(F.broadcast(offsets), _PART)
     return joined.select(
-        (F.col("_offset") + F.col(_LOCAL)).cast("int").alias(name), *[F.col(c) for c in df.columns]
+        (F.col("_offset") + F.col(_ROW).bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1).cast("int").alias(name), *[F.col(c) for c in df.columns]
     )

@@ -32,6 +32,17 @@ def parquet_records(t: FeedTables) -> DataFrame:
     return t.batch_records.select(*RECORD_INPUT_COLUMNS)
 
 
+def records_of(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """The records of some deliveries, whatever dates the records carry.
+
+    The range of the deliveries' ids goes to the scan as a filter, so Parquet
+    statistics skip what lies outside.
+    """
+    low, high = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+    near = records.where(F.col("batch_id").between(F.lit(low), F.lit(high)))
+    return near.join(batches.select("batch_id"), "batch_id", "left_semi")
+
+
 def batch_measures(t: FeedTables) -> DataFrame:
     """Record-level metrics of every current parquet delivery, registry not consulted."""
     rows = batches_with_counters(parquet_batches(t), record_counters(parquet_records(t)))
@@ -50,8 +61,18 @@ def batch_measures(t: FeedTables) -> DataFrame:
     )
 
 
-def metrics_of(t: FeedTables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """calculate_metrics over every current parquet delivery of a registered source."""
-    return calculate_metrics(
-        parquet_batches(t), record_counters(parquet_records(t)), t.feed_sources, as_of
-    )
+def metrics_of(t: FeedTables, as_of: dt.datetime = DEFAULT_AS_OF, batches: DataFrame | None = None) -> DataFrame:
+    """calculate_metrics over ``batches``, by default every current parquet delivery, of registered sources."""
+    records = parquet_records(t)
+    if batches is None:
+        batches = parquet_batches(t)
+    else:
+        records = records_of(records, batches)
+    return calculate_metrics(batches, record_counters(records), t.feed_sources, as_of)
+
+
+def newest_batches(t: FeedTables) -> DataFrame:
+    """The current parquet delivery of each source's newest batch date."""
+    batches = parquet_batches(t)
+    newest = batches.groupBy("source_id").agg(F.max("batch_date").alias("batch_date"))
+    return batches.join(newest, ["source_id", "batch_date"], "left_semi")

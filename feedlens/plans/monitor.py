@@ -18,7 +18,7 @@ from feedlens.operators.incidents import Thresholds, build_incidents
 from feedlens.operators.marts import mart_daily_quality, mart_incident_summary, mart_source_status
 from feedlens.operators.metrics import batches_with_counters, metrics_from_counted, record_counters
 from feedlens.operators.validation import record_failures
-from feedlens.plans.common import metrics_of
+from feedlens.plans.common import metrics_of, records_of
 from feedlens.plans.merges import (
     INCIDENT_KEY,
     batch_rows,
@@ -28,9 +28,9 @@ from feedlens.plans.merges import (
     replace_by_key,
     upsert_sources as merge_sources,
 )
-from feedlens.plans.storage import Warehouse
+from feedlens.plans.storage import RECORDS_VERSION, Warehouse
 from feedlens.schemas import BATCH_KEY, DEFAULT_AS_OF, INCIDENT_COLUMNS, RECORD_INPUT_COLUMNS
-from feedlens.session import checkpoint_root, materialize, prepare
+from feedlens.session import materialize, prepare
 from feedlens.sources.deliveries import current_batches
 from feedlens.sources.lines import coerce_lines, line_failures, parse_lines
 from feedlens.sources.tables import FeedTables
@@ -73,22 +73,21 @@ def merge_incidents_by_date(wh: Warehouse, seed: DataFrame, raised: DataFrame, a
     wh.write_dates("incidents", merge_incidents(stored, raised, as_of))
 
 
-def validate_before_write(records: DataFrame, sample: int = 20) -> None:
-    """Check every chosen record before anything is written; raise with examples on failure."""
-    columns = set(records.columns)
-    expected = set(RECORD_INPUT_COLUMNS)
-    problems = []
-    if columns != expected:
-        extra, missing = sorted(columns - expected), sorted(expected - columns)
-        if extra:
-            problems.append(f"unexpected columns: {', '.join(extra)}")
-        if missing:
-            problems.append(f"missing columns: {', '.join(missing)}")
-    found = record_failures(records).limit(sample).collect() if "payload" in columns else []
-    for row in found:
-        problems.append(f"batch {row.batch_id} ({row.source_id}, {row.batch_date}): {row.check}")
+def validate_before_write(records: DataFrame, wh: Warehouse, examples: int = 20) -> None:
+    """Check every chosen record before anything is stored.
+
+    On failure, all findings go to the ``record_failures`` table, and the error
+    names the first ``examples`` of them.
+    """
+    columns, expected = set(records.columns), set(RECORD_INPUT_COLUMNS)
+    problems = [f"unexpected column: {c}" for c in sorted(columns - expected)]
+    problems += [f"missing column: {c}" for c in sorted(expected - columns)]
+    found = record_failures(records) if "payload" in columns else None
+    if found is not None and found.limit(1).collect():
+        stored = wh.write("record_failures", found)
+        problems += [f"batch {r.batch_id} ({r.source_id}, {r.batch_date}): {r.check}" for r in stored.head(examples)]
     if problems:
-        raise ValidationError("records break the contract; nothing was written: " + "; ".join(problems))
+        raise ValidationError("records break the contract; no batch was stored: " + "; ".join(problems))
 
 
 def store_batches(
@@ -106,22 +105,22 @@ def store_batches(
     of those deliveries. Returns the run's statistics (one row).
     """
     spark = t.spark
-    checkpoint_root(spark)
+    sources = _existing(wh, "sources", t.feed_sources)
     # Per-delivery counters are small (one row per batch) and feed four writes:
     # measure the records once and keep the result.
     counted = materialize(batches_with_counters(batches, record_counters(records)), "run-batches")
 
-    wh.append_records(records)
+    version = F.lit(wh.append_records(records)).alias(RECORDS_VERSION)
     jobs_in = job_rows(counted)
     upsert_by_batch(wh, "jobs", jobs_in)
-    upsert_by_batch(wh, "batches", batch_rows(counted, as_of))
+    upsert_by_batch(wh, "batches", batch_rows(counted, as_of).select("*", version))
 
-    metrics_in = metrics_from_counted(counted, t.feed_sources, as_of)
+    metrics_in = metrics_from_counted(counted, sources, as_of)
     reject_repeated_keys(metrics_in, BATCH_KEY, "incoming metrics")
     upsert_by_batch(wh, "metrics", metrics_in)
     run_metrics = wh.read("metrics").join(counted.select(*BATCH_KEY), BATCH_KEY, "left_semi")
 
-    raised = build_incidents(run_metrics, t.feed_sources, thresholds)
+    raised = build_incidents(run_metrics, sources, thresholds)
     merge_incidents_by_date(wh, t.incident_state.select(*INCIDENT_COLUMNS), raised, as_of)
 
     tagged = run_metrics.select(F.lit("m").alias("kind"), F.col("total_records")).unionByName(
@@ -159,15 +158,14 @@ def run_monitor(
     t = FeedTables(prepare(spark), root)
     wh = _warehouse(spark, warehouse)
     thresholds = thresholds or Thresholds()
-    active = t.feed_sources.where(F.col("is_active")).select("source_id")
+    active = _existing(wh, "sources", t.feed_sources).where(F.col("is_active")).select("source_id")
     if not active.limit(1).collect():
         raise ValueError("no source is active")
     start = F.lit(str(start_date)).cast("date")
     in_range = (F.col("batch_date") >= start) & (F.col("batch_date") < F.date_add(start, days))
     batches = current_batches(t.batch_manifests.where(in_range)).join(active, "source_id", "left_semi")
-    # The date range also filters the records scan (Parquet statistics or partitions skip the rest).
-    records = t.batch_records.where(in_range).join(batches.select("batch_id"), "batch_id", "left_semi")
-    validate_before_write(records)
+    records = records_of(t.batch_records, batches)
+    validate_before_write(records, wh)
     stats = store_batches(t, wh, batches, records.select(*RECORD_INPUT_COLUMNS), as_of=as_of, thresholds=thresholds)
     return RunResult(metrics=wh.read("metrics"), stats=stats)
 
@@ -183,7 +181,7 @@ def load_current_batches(
     batches = current_batches(t.batch_manifests)
     records = t.batch_records.join(batches.select("batch_id"), "batch_id", "left_semi").select(*RECORD_INPUT_COLUMNS)
     if validate:
-        validate_before_write(records)
+        validate_before_write(records, wh)
     return store_batches(t, wh, batches, records, as_of=as_of)
 
 
@@ -202,8 +200,6 @@ def apply_redeliveries(
     key, also when it has no lines, and is measured and its incidents merged.
     Returns one report row per redelivery key.
     """
-    spark = t.spark
-    checkpoint_root(spark)
     redeliveries = current_batches(t.batch_manifests, "jsonl")
     lines = t.record_drops.join(redeliveries.select("batch_id"), "batch_id", "left_semi")
     parsed = parse_lines(lines)
@@ -263,9 +259,9 @@ def append_records(spark: SparkSession, root: str, warehouse: str | None = None)
     wh = _warehouse(spark, warehouse)
     batches = current_batches(t.batch_manifests)
     records = t.batch_records.join(batches.select("batch_id"), "batch_id", "left_semi").select(*RECORD_INPUT_COLUMNS)
-    wh.append_records(records)
+    version = F.lit(wh.append_records(records)).alias(RECORDS_VERSION)
     counted = batches_with_counters(batches, records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")))
-    batches_in = batch_rows(counted)
+    batches_in = batch_rows(counted).select("*", version)
     upsert_by_batch(wh, "batches", batches_in)
     return wh.records()
 
@@ -331,15 +327,24 @@ def reingest_redeliveries(spark: SparkSession, root: str, warehouse: str | None
 def publish_marts(
     spark: SparkSession, root: str, warehouse: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Write the three marts as tables (each replaced whole and atomically); returns the status mart."""
+    """Write the three marts as tables (each replaced whole and atomically); returns the status mart.
+
+    They show what the warehouse holds. Tables it does not have yet are taken from ``root``.
+    """
     t = FeedTables(prepare(spark), root)
     wh = _warehouse(spark, warehouse)
-    # The metrics feed two marts: compute them once.
-    metrics = materialize(metrics_of(t, as_of), "mart-metrics")
-    marts = {
-        "mart_source_status": mart_source_status(t.feed_sources, metrics, t.incident_state),
-        "mart_daily_quality": mart_daily_quality(metrics, t.feed_sources),
-        "mart_incident_summary": mart_incident_summary(t.incident_state, t.feed_sources),
-    }
-    written = {name: wh.write(name, df) for name, df in marts.items()}
+    written = {name: wh.write(name, df) for name, df in stored_marts(t, wh, as_of).items()}
     return written["mart_source_status"]
+
+
+def stored_marts(t: FeedTables, wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The marts over the warehouse's registry, metrics and incidents."""
+    sources = _existing(wh, "sources", t.feed_sources)
+    incidents = _existing(wh, "incidents", t.incident_state)
+    # Metrics that must be measured first feed two marts: compute them once.
+    metrics = wh.read("metrics") if wh.has("metrics") else materialize(metrics_of(t, as_of), "mart-metrics")
+    return {
+        "mart_source_status": mart_source_status(sources, metrics, incidents),
+        "mart_daily_quality": mart_daily_quality(metrics, sources),
+        "mart_incident_summary": mart_incident_summary(incidents, sources),
+    }

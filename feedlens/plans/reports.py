@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import analysis, incidents, marts
 from feedlens.operators.incidents import Thresholds
-from feedlens.plans.common import metrics_of, parquet_batches
+from feedlens.plans.common import metrics_of, newest_batches, parquet_batches
 from feedlens.schemas import DEFAULT_AS_OF
 from feedlens.session import prepare
 from feedlens.sources.deliveries import current_batches
@@ -36,13 +36,26 @@ def _incidents_of(t: FeedTables, thresholds: Thresholds | None = None, as_of: dt
 
 
 def _status_of(t: FeedTables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return marts.mart_source_status(t.feed_sources, metrics_of(t, as_of), t.incident_state)
+    return marts.mart_source_status(t.feed_sources, metrics_of(t, as_of, newest_batches(t)), t.incident_state)
 
 
 def _daily_of(t: FeedTables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return marts.mart_daily_quality(metrics_of(t, as_of), t.feed_sources)
 
 
+def _recent_of(t: FeedTables, as_of_date, days: int, names: DataFrame | None = None) -> DataFrame:
+    """Daily quality of the batches from ``days`` before a date on, measured for these alone; ``names`` limits the sources."""
+    since = F.date_sub(F.lit(str(as_of_date)).cast("date"), days)
+    return _daily_of_sources(t, parquet_batches(t).where(F.col("batch_date") >= since), names)
+
+
+def _daily_of_sources(t: FeedTables, batches: DataFrame, names: DataFrame | None) -> DataFrame:
+    if names is not None:
+        chosen = t.feed_sources.join(names, "source_name", "left_semi").select("source_id")
+        batches = batches.join(chosen, "source_id", "left_semi")
+    return marts.mart_daily_quality(metrics_of(t, batches=batches), t.feed_sources)
+
+
 def _summary_of(t: FeedTables) -> DataFrame:
     return marts.mart_incident_summary(t.incident_state, t.feed_sources)
 
@@ -102,7 +115,8 @@ def active_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The newest metrics row of each source that has any."""
-    return marts.latest_metrics(metrics_of(_tables(spark, root)))
+    t = _tables(spark, root)
+    return marts.latest_metrics(metrics_of(t, batches=newest_batches(t)))
 
 
 def open_incident_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -156,12 +170,12 @@ def status_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_quality(spark: SparkSession, root: str, as_of_date=DEFAULT_WINDOW_END, days: int = 60) -> DataFrame:
     """Daily quality rows of all sources from the recent window."""
-    return analysis.recent_quality(_daily_of(_tables(spark, root)), as_of_date, days)
+    return analysis.recent_quality(_recent_of(_tables(spark, root), as_of_date, days), as_of_date, days)
 
 
 def latest_snapshot(spark: SparkSession, root: str, as_of_date=DEFAULT_WINDOW_END, days: int = 60) -> DataFrame:
     """Newest quality row per source within the recent window."""
-    return analysis.latest_snapshot(_daily_of(_tables(spark, root)), as_of_date, days)
+    return analysis.latest_snapshot(_recent_of(_tables(spark, root), as_of_date, days), as_of_date, days)
 
 
 def reporting_sources(spark: SparkSession, root: str, as_of_date=DEFAULT_WINDOW_END, days: int = 60) -> DataFrame:
@@ -179,21 +193,19 @@ def metric_trend(
 ) -> DataFrame:
     """Daily series of one metric for one source (default: the lowest source id) in the window."""
     t = _tables(spark, root)
-    daily = _daily_of(t)
     if source_name is None:
-        first = daily.join(_first_source_name(t), "source_name", "left_semi").select(*daily.columns)
-        return analysis.trend(first, metric, as_of_date, days)
-    return analysis.metric_trend(daily, source_name, metric, as_of_date, days)
+        return analysis.trend(_recent_of(t, as_of_date, days, _first_source_name(t)), metric, as_of_date, days)
+    names = spark.createDataFrame([(source_name,)], "source_name string")
+    return analysis.metric_trend(_recent_of(t, as_of_date, days, names), source_name, metric, as_of_date, days)
 
 
 def source_history(spark: SparkSession, root: str, source_name: str | None = None, limit: int = 14) -> DataFrame:
     """The newest daily quality rows of one source (default: the lowest source id)."""
     t = _tables(spark, root)
-    daily = _daily_of(t)
-    if source_name is not None:
-        return analysis.source_history(daily, source_name, limit)
-    chosen = daily.join(_first_source_name(t), "source_name", "left_semi").select(*daily.columns)
-    return analysis.newest_days(chosen, limit)
+    if source_name is None:
+        return analysis.newest_days(_daily_of_sources(t, parquet_batches(t), _first_source_name(t)), limit)
+    names = spark.createDataFrame([(source_name,)], "source_name string")
+    return analysis.source_history(_daily_of_sources(t, parquet_batches(t), names), source_name, limit)
 
 
 def metric_series(spark: SparkSession, root: str, metric: str = "completeness_rate") -> DataFrame:

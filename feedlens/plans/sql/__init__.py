@@ -12,9 +12,6 @@ DERIVED = {
     "measures": "batch_measures",
     "metrics": "calculate_metrics",
     "incidents_raised": "build_incidents",
-    "source_status": "mart_source_status",
-    "daily_quality": "mart_daily_quality",
-    "incident_summary": "mart_incident_summary",
     "line_failures": "validate_records",
     "coerced_lines": "coerce_records",
     "redeliveries": "redelivery_outcomes",

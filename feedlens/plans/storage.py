@@ -1,29 +1,21 @@
 """The monitor's stored tables, kept as Parquet under one warehouse folder.
 
-Plain Parquet has no MERGE or DELETE, so the warehouse uses two layouts that
-make every write idempotent and crash-safe without them:
-
-* Tables keyed by batch (jobs, batches, metrics, incidents) are partitioned
-  by ``batch_date``. A merge computes the new content of the dates it touches
-  only, stages it under the checkpoint folder (so the job never overwrites
-  what it reads), then replaces just those date partitions with dynamic
-  partition overwrite. Merges never remove a key, so a touched date always
-  keeps rows; an interrupted write is repaired by running the merge again.
-* Whole tables that readers must see switch atomically (the registry, the
-  published marts, streaming results) are written as immutable versions
-  ``<table>/v=<n>``; Spark's job commit marker ``_SUCCESS`` makes a version
-  visible, so readers never see a partly written table and a crashed write is
-  simply ignored.
-* Records are appended under ``records/batch_date=<d>/batch_id=<id>`` with
-  dynamic partition overwrite: writing a delivery again replaces only its own
-  partition, so retries cannot duplicate rows. The batches table names the
-  current delivery of every key; the stored records of a key are the rows of
-  that delivery only. Replacing a batch, even by an empty delivery, is one
-  update of the batches table.
-
-Superseded record partitions and old table versions stay on disk until an
-operator's retention job removes them; the library never deletes data it
-did not create in the same run.
+Plain Parquet has no MERGE or DELETE. Every write therefore makes a new folder
+``<table>/v=<n>`` and never touches older ones. Spark's job commit marker
+``_SUCCESS`` makes the folder visible in one step, so a reader never sees a
+part of a write, and a write that stops halfway changes nothing.
+
+* Tables keyed by batch (jobs, batches, metrics, incidents) are partitioned by
+  ``batch_date``. A merge writes the dates it touches, in full; the table is
+  the newest folder of each date.
+* The registry, published marts and streaming results are written whole; the
+  table is the newest folder.
+* Records are appended. Each row of the batches table names the folder that
+  holds its records, so replacing a batch, even by an empty delivery, replaces
+  all of its records in the same step.
+
+Older folders stay until a retention job removes them; the library deletes no
+data that it did not make in the same run.
 """
 
 from __future__ import annotations
@@ -33,18 +25,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.schemas import INCIDENT_COLUMNS, METRICS_TABLE_COLUMNS, RECORD_TABLE_SCHEMA
-from feedlens.session import materialize, scratch_path
+from feedlens.session import scratch_path
 
 # Tables partitioned by batch_date, with their column order.
 DATED_TABLES = {
     "jobs": ("source_id", "batch_date", "started_at", "finished_at", "status", "error_message", "inserted_records"),
     "batches": (
         "source_id", "batch_date", "batch_id", "received_at", "schema_version", "schema_hash",
-        "expected_schema_hash", "row_count", "created_at",
+        "expected_schema_hash", "row_count", "created_at", "records_version",
     ),
     "metrics": METRICS_TABLE_COLUMNS,
     "incidents": INCIDENT_COLUMNS,
 }
+#: Kept in the batches table to find a batch's records; not part of what it returns.
+RECORDS_VERSION = "records_version"
+
 
 class Warehouse:
     """The stored tables of one monitor deployment under ``root``."""
@@ -87,25 +82,32 @@ class Warehouse:
 
     # ---- keyed tables --------------------------------------------------------
 
+    def _date_folders(self, table: str) -> list[str]:
+        """The newest committed folder of each batch date."""
+        newest = {}
+        for version in self._versions(table):
+            fs, path = self._fs(f"{self.root}/{table}/v={version:08d}")
+            for status in fs.listStatus(path):
+                if status.getPath().getName().startswith("batch_date="):
+                    newest[status.getPath().getName()] = status.getPath().toString()
+        return [newest[name] for name in sorted(newest)]
+
     def has(self, table: str) -> bool:
-        if table in DATED_TABLES:
-            # Partitions appear only at job commit (writes stage in a hidden folder first).
-            fs, path = self._fs(f"{self.root}/{table}")
-            if not fs.exists(path):
-                return False
-            return any(s.getPath().getName().startswith("batch_date=") for s in fs.listStatus(path))
-        return bool(self._versions(table))
+        return bool(self._date_folders(table) if table in DATED_TABLES else self._versions(table))
+
+    def _read_dated(self, table: str) -> DataFrame:
+        folders = self._date_folders(table)
+        if not folders:
+            raise FileNotFoundError(f"table {table!r} has not been written under {self.root}")
+        stored = self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*folders)
+        return stored.select(
+            *[F.col(c).cast("date").alias(c) if c == "batch_date" else F.col(c) for c in DATED_TABLES[table]]
+        )
 
     def read(self, table: str) -> DataFrame:
-        """A stored table: the partitioned table, or the latest committed version."""
+        """A stored table as of its last committed write."""
         if table in DATED_TABLES:
-            if not self.has(table):
-                raise FileNotFoundError(f"table {table!r} has not been written under {self.root}")
-            stored = self.spark.read.parquet(f"{self.root}/{table}")
-            columns = [
-                F.col(c).cast("date").alias(c) if c == "batch_date" else F.col(c) for c in DATED_TABLES[table]
-            ]
-            return stored.select(*columns)
+            return self._read_dated(table).drop(RECORDS_VERSION)
         versions = self._versions(table)
         if not versions:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
@@ -113,44 +115,33 @@ class Warehouse:
 
     def existing_dates(self, table: str, dates: DataFrame) -> DataFrame:
         """Stored rows of ``table`` on the batch dates listed in ``dates`` (pruned to those partitions)."""
-        return self.read(table).join(dates.select("batch_date").distinct(), "batch_date", "left_semi")
+        return self._read_dated(table).join(dates.select("batch_date").distinct(), "batch_date", "left_semi")
+
+    def _next_folder(self, table: str) -> tuple[int, str]:
+        version = max(self._all_version_numbers(table), default=0) + 1
+        return version, f"{self.root}/{table}/v={version:08d}"
 
     def write_dates(self, table: str, df: DataFrame) -> None:
-        """Replace the batch-date partitions present in ``df`` with its rows; other dates stay.
+        """Replace the batch dates present in ``df`` by its rows, all in one step; other dates stay.
 
         ``df`` must hold the complete new content of every date it contains.
-        Once the table exists it is staged first, because it is then computed
-        from the very partitions being replaced. Rows are grouped by date so
-        each date partition gets few files.
+        Rows are grouped by date so each date gets few files.
         """
-        rows = df.select(*DATED_TABLES[table])
-        staged = materialize(rows, f"stage-{table}") if self.has(table) else rows
-        (
-            staged.hint("rebalance", "batch_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date")
-            .parquet(f"{self.root}/{table}")
-        )
+        rows = df.select(*DATED_TABLES[table]).hint("rebalance", "batch_date")
+        rows.write.partitionBy("batch_date").parquet(self._next_folder(table)[1])
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``table`` and return it as read back."""
         if table in DATED_TABLES:
             raise ValueError(f"{table!r} is partitioned by batch_date; use write_dates")
-        existing = self._all_version_numbers(table)
-        version = (existing[-1] + 1) if existing else 1
-        path = f"{self.root}/{table}/v={version:08d}"
+        path = self._next_folder(table)[1]
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     # ---- records ---------------------------------------------------------------
 
-    @property
-    def records_path(self) -> str:
-        return f"{self.root}/records"
-
-    def append_records(self, records: DataFrame) -> None:
-        """Store records partitioned by batch_date and delivery; a repeated write replaces, never duplicates."""
+    def append_records(self, records: DataFrame) -> int:
+        """Store records by batch date and return their version, by which the batches table refers to them."""
         amount = F.col("amount")
         if isinstance(records.schema["amount"].dataType, (T.DoubleType, T.FloatType)):
             amount = F.when(F.isnan(amount), F.lit(None)).otherwise(amount)
@@ -158,32 +149,24 @@ class Warehouse:
         columns["amount"] = amount
         # Amounts are stored with two decimals; NaN is stored as NULL.
         typed = records.select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in RECORD_TABLE_SCHEMA.fields])
-        # Group each delivery's rows before writing so a delivery lands in few
-        # files; adaptive execution splits an oversized delivery over several
-        # tasks and merges small ones.
-        (
-            typed.hint("rebalance", "batch_date", "batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date", "batch_id")
-            .parquet(self.records_path)
-        )
+        version, path = self._next_folder("records")
+        typed.hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(path)
+        return version
 
     def all_record_rows(self) -> DataFrame:
-        """Every stored record row of every delivery, current or superseded."""
-        if not self.exists(self.records_path):
-            return self.spark.createDataFrame([], RECORD_TABLE_SCHEMA)
-        return self.spark.read.schema(RECORD_TABLE_SCHEMA).parquet(self.records_path)
+        """Every stored record of every delivery, current or replaced, with its version ``v``."""
+        schema = T.StructType([*RECORD_TABLE_SCHEMA.fields, T.StructField("v", T.IntegerType())])
+        folders = [f"{self.root}/records/v={v:08d}" for v in self._versions("records")]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/records").parquet(*folders)
 
     def records(self) -> DataFrame:
         """Stored records of the current delivery of every batch key.
 
         A delivery is identified by its batch_id alone (a record may carry a
-        batch_date other than its manifest's). The semi join on that partition
-        column lets Spark prune the partitions of superseded deliveries.
+        batch_date other than its manifest's).
         """
-        current = self.read("batches").select("batch_id")
-        rows = self.all_record_rows()
-        return rows.join(current, "batch_id", "left_semi").select(
-            *[f.name for f in RECORD_TABLE_SCHEMA.fields]
-        )
+        current = self._read_dated("batches").select("batch_id", F.col(RECORDS_VERSION).alias("v"))
+        rows = self.all_record_rows().join(current, ["batch_id", "v"], "left_semi")
+        return rows.select(*[f.name for f in RECORD_TABLE_SCHEMA.fields])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import lenient_timestamp
+from feedlens.functions.columns import json_keys, lenient_timestamp
 from feedlens.schemas import RECORD_FIELDS
 
 RAW_SCHEMA = "struct<" + ", ".join(f"{name}: string" for name in RECORD_FIELDS) + ">"
@@ -29,7 +29,7 @@ def parse_lines(drops: DataFrame) -> DataFrame:
         "batch_id",
         "line_no",
         "line",
-        F.json_object_keys("line").alias("keys"),
+        json_keys(F.col("line")).alias("keys"),
         F.from_json("line", RAW_SCHEMA).alias("raw"),
     )
 
@@ -38,16 +38,19 @@ def _raw(field: str) -> Column:
     return F.col(f"raw.{field}")
 
 
+#: A JSON number, or the same as text.
+_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
+
 def amount_value(raw_amount: Column) -> Column:
     """Amount as decimal(12,2), rounded half up; NULL for null, NaN or text that is not a number."""
-    return F.when(raw_amount == F.lit("NaN"), F.lit(None)).otherwise(raw_amount.try_cast("decimal(12,2)")).cast(
-        "decimal(12,2)"
-    )
+    text = F.trim(raw_amount)
+    return F.when(text.rlike(_NUMBER), text.try_cast("decimal(12,2)"))
 
 
 def amount_uncastable(raw_amount: Column) -> Column:
-    text = F.trim(raw_amount)
-    return raw_amount.isNotNull() & (text != F.lit("NaN")) & text.try_cast("double").isNull()
+    """Whether an amount is neither NaN nor a number that decimal(12,2) can hold."""
+    return raw_amount.isNotNull() & (F.trim(raw_amount) != "NaN") & amount_value(raw_amount).isNull()
 
 
 def event_ts_uncastable(raw_ts: Column) -> Column:

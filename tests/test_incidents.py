@@ -74,15 +74,26 @@ def test_small_threshold_prints_plainly(spark):
 
 
 def test_threshold_errors_are_reported_together():
-    with pytest.raises(ValueError, match="missing keys"):
-        Thresholds(warning={"completeness_rate_min": 0.95}, critical={"completeness_rate_min": 0.85})
-    with pytest.raises(ValueError, match="completeness_rate_min") as err:
-        Thresholds(critical=dict(DEFAULT_CRITICAL, completeness_rate_min=0.99, null_rate_max=2.0))
-    assert "between 0 and 1" in str(err.value) and "less than or equal" in str(err.value)
-    with pytest.raises(ValueError, match="finite number"):
-        Thresholds(warning=dict(DEFAULT_WARNING, null_rate_max=True))
-    with pytest.raises(ValueError, match="greater than 0"):
-        Thresholds(warning=dict(DEFAULT_WARNING, freshness_lag_minutes_max=0))
+    with pytest.raises(ValueError) as missing:
+        Thresholds(warning={"completeness_rate_min": 0.95}, critical=None)
+    assert str(missing.value).count("is missing") == 9
+    with pytest.raises(ValueError) as several:
+        Thresholds(
+            warning=dict(DEFAULT_WARNING, null_rate_max=True, freshness_lag_minutes_max=0, other=1),
+            critical=dict(DEFAULT_CRITICAL, completeness_rate_min=0.99, duplicate_rate_max=2.0),
+            failed_jobs_count_max=-1,
+        )
+    for part in (
+        "warning null_rate_max is True",
+        "warning freshness_lag_minutes_max is 0",
+        "warning other is unknown",
+        "critical completeness_rate_min is reached before",
+        "critical duplicate_rate_max is 2.0",
+        "failed_jobs_count_max is -1",
+    ):
+        assert part in str(several.value)
+    same = dict(DEFAULT_WARNING)
+    assert Thresholds(warning=same, critical=same).critical == same
 
 
 def _python_tier(value, warn, crit, below):
@@ -152,5 +163,5 @@ def test_thresholds_from_nested_config():
     }
     built = Thresholds.from_mapping(config)
     assert built.failed_jobs_count_max == 1 and built.critical["null_rate_max"] == 0.2
-    with pytest.raises(ValueError, match="severity.critical missing keys"):
+    with pytest.raises(ValueError, match="critical completeness_rate_min is missing"):
         Thresholds.from_mapping({"severity": {"warning": dict(DEFAULT_WARNING)}})

@@ -199,3 +199,54 @@ def test_two_ranges_equal_one_run(spark, sf001, scratch):
     monitor.run_monitor(spark, sf001, split, start_date=D, days=25)
     monitor.run_monitor(spark, sf001, split, start_date=D + dt.timedelta(days=25), days=35)
     assert _snapshot(split) == _snapshot(whole)
+
+
+def test_records_belong_to_their_delivery_whatever_their_date(spark, scratch):
+    at = lambda day, h: dt.datetime(2026, 5, day, h)
+    root = write_root(
+        os.path.join(scratch, "tables"),
+        sources=[(1, "alpha", 2, True)],
+        manifests=[(10, 1, D2, at(3, 1), "failed", "parquet")],
+        records=[(10, 1, D, "early", at(1, 10), "{}"), (10, 1, D2, "b", at(2, 11), "{}")],
+        drops=[],
+    )
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    result = monitor.run_monitor(spark, root, wh, start_date=D2, days=1)
+    assert [r.total_records for r in result.metrics.collect()] == [2]
+    assert sorted(r.external_record_id for r in wh.records().collect()) == ["b", "early"]
+    # What the run stored shows in the published marts.
+    (status,) = monitor.publish_marts(spark, root, wh).collect()
+    assert status.status == "critical" and status.open_incidents > 0
+
+
+def test_a_write_that_stops_halfway_changes_nothing(spark, scratch):
+    root = _tiny_root(scratch, drops=[])
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    monitor.run_monitor(spark, root, wh)
+    expected = _snapshot(wh)
+    for table in ("records", "jobs", "batches", "metrics", "incidents"):
+        # One date of the next version is there, but its commit marker is not.
+        lost = os.path.join(wh.root, table, "v=00000002", "batch_date=2026-05-01")
+        os.makedirs(lost)
+        with open(os.path.join(lost, "part-00000.parquet"), "w") as file:
+            file.write("incomplete")
+    assert _snapshot(wh) == expected
+    monitor.run_monitor(spark, root, wh)
+    assert _snapshot(wh) == expected
+
+
+def test_same_batch_stored_again_without_records(spark, scratch):
+    root = _tiny_root(scratch, drops=[])
+    wh, t = Warehouse(spark, os.path.join(scratch, "wh")), FeedTables(spark, root)
+    monitor.load_current_batches(spark, t, wh)
+    batch = t.batch_manifests.where("batch_id = 10")
+    monitor.store_batches(t, wh, batch, t.batch_records.limit(0))
+    assert sorted(r.external_record_id for r in wh.records().collect()) == ["x"]
+
+
+def test_all_failures_of_a_rejected_run_are_reported(spark, scratch):
+    root = _tiny_root(scratch, drops=[], records_payload=None)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    with pytest.raises(monitor.ValidationError):
+        monitor.run_monitor(spark, root, wh)
+    assert [(r.batch_id, r.check) for r in wh.read("record_failures").collect()] == [(10, "null_payload")]
