@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.frames import free_name
+from feedlens.llm.frames import free_name, in_small_batches
 from feedlens.llm.words import ALPHANUMERIC, hash_words, run_hashes, text_slices
 from feedlens.session import materialize
 
@@ -128,7 +128,7 @@ def find_benchmark_spans(
     A benchmark over ``pass_bytes`` is searched in several passes, so the index
     that tasks hold stays bounded.
     """
-    result = documents
+    result = in_small_batches(documents)
     for k, block in enumerate(_item_blocks(benchmark, item_id_column, item_text_column, pass_bytes)):
         search = _search(documents.sparkSession.sparkContext.broadcast(WindowIndex(block, window)))
         if k == 0:

@@ -7,10 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Texts that Spark hands to Python at a time. Spark's own limit of 10,000 is meant for rows of a few numbers.
+BATCH_TEXTS = 500
 #: Parts into which the rows of one key are dealt for numbering.
 NUMBERING_PARTS = 256
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, in a session that hands at most ``BATCH_TEXTS`` rows to Python at a time."""
+    conf, name = texts.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_TEXTS:
+        conf.set(name, BATCH_TEXTS)
+    return texts
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` is called so (in any case)."""
     taken = {c.lower() for c in df.columns}

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.frames import in_small_batches
 from feedlens.llm.license_notices import NOTICES
 from feedlens.llm.words import ALPHANUMERIC, hash_words, run_hashes, text_slices
 
@@ -109,7 +110,7 @@ def find_licenses(
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([x for part in text_slices(texts) for x in shared.value.find(part)], _ARROW)
 
-    return documents.withColumn(name, find(F.col(text_column)))
+    return in_small_batches(documents).withColumn(name, find(F.col(text_column)))
 
 
 def license_report(spark, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.frames import free_name
+from feedlens.llm.frames import free_name, in_small_batches
 from feedlens.llm.graphs import connected_components
 from feedlens.llm.words import SPACED, hash_words, mix, shingle_sets, text_slices
 from feedlens.session import materialize
@@ -137,7 +137,7 @@ def near_duplicate_groups(
     are linked like other copies, so all rows with the kept id are kept. A row
     without id has a link to its copies but is never kept unless it is alone.
     """
-    docs = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    docs = in_small_batches(documents).select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     signed = docs.select("doc_id", _signatures(percent, words)("text").alias("s")).select("doc_id", "s.*")
     signed = materialize(signed, "signatures")
     sets = signed.filter("n_shingles > 0").groupBy("node").agg(

@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.frames import number_within
+from feedlens.llm.frames import in_small_batches, number_within
 from feedlens.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 #: Distinct words whose token ids a Python worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 #: A single space between other characters always starts a new token, so texts may be tokenized in parts cut there.
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -249,7 +249,7 @@ def pack_documents(
     come. ``with_ids`` adds each piece's token ids as ``ids``.
     """
     pieces = _pieces(tokenizer, capacity, with_ids)(F.col(text_column))
-    table = documents.select(F.col(id_column).alias("doc_id"), F.explode(pieces).alias("p")).select("doc_id", "p.*")
+    table = in_small_batches(documents).select(F.col(id_column).alias("doc_id"), F.explode(pieces).alias("p")).select("doc_id", "p.*")
     table = materialize(table, "pieces")
     counts = {r["length"]: r["count"] for r in table.groupBy("length").count().collect()}  # one row per length
     numbered = number_within(table, ["length"], ["doc_id", "piece", "start", "ids_crc32"], "number")

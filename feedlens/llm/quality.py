@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.llm.frames import free_name
+from feedlens.llm.frames import free_name, in_small_batches
 from feedlens.llm.labels import SAMPLE_ROWS, is_held_out, training_texts
 from feedlens.llm.words import SPACED, hash_words, text_slices
 
@@ -194,7 +194,7 @@ def _features(texts: pa.Array) -> pa.Array:
 
 def train_quality_model(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> AdditiveModel:
     """Fit the model on at most ``rows`` labelled documents, of which only the features reach the driver."""
-    sample = training_texts(documents, labels, "quality", rows).select(_features("text"), "label").collect()
+    sample = training_texts(in_small_batches(documents), labels, "quality", rows).select(_features("text"), "label").collect()
     features = np.array([r[0] for r in sample], float).reshape(-1, len(FEATURES))
     return fit_additive_model(features, np.array([r[1] for r in sample], float))
 
@@ -206,7 +206,7 @@ def score_quality(documents: DataFrame, model: AdditiveModel, name: str = "score
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([model.score(text_features(part)) for part in text_slices(texts)] or [[]]))
 
-    return documents.withColumn(name, score(F.col(text_column)))
+    return in_small_batches(documents).withColumn(name, score(F.col(text_column)))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, threshold: float = GOOD) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.frames import free_name
+from feedlens.llm.frames import free_name, in_small_batches
 from feedlens.llm.labels import is_held_out, training_texts
 from feedlens.llm.words import SPACED, text_slices
 
@@ -219,7 +219,7 @@ def score_toxicity(
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([shared.value.score(part) for part in text_slices(texts)] or [[]]))
 
-    return documents.withColumn(name, score(F.col(text_column)))
+    return in_small_batches(documents).withColumn(name, score(F.col(text_column)))
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = TOXIC) -> DataFrame:
