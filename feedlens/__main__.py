@@ -1,6 +1,7 @@
 """Command-line entry point, for ``spark-submit`` or ``python -m feedlens``.
 
     python -m feedlens run --tables <root> --warehouse <folder> [--start 2026-07-09] [--days 1] [--thresholds limits.json]
+    python -m feedlens night --tables <root> --warehouse <folder>
     python -m feedlens reingest --tables <root> --warehouse <folder>
     python -m feedlens publish --tables <root> --warehouse <folder>
     python -m feedlens audit --tables <root> --output <folder>
@@ -58,6 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
     reingest.add_argument("--tables", required=True)
     reingest.add_argument("--warehouse", required=True)
     reingest.add_argument("--as-of", type=_moment, default=now)
+    sub.add_parser("night", parents=[run], add_help=False, help="merge the registry, run, reingest and publish")
     publish = sub.add_parser("publish", help="write the three marts as tables")
     publish.add_argument("--tables", required=True)
     publish.add_argument("--warehouse", required=True)
@@ -75,6 +77,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         options = {"start_date": args.start, "days": args.days, "as_of": args.as_of, "thresholds": args.thresholds}
         result = monitor.run_monitor(spark, args.tables, args.warehouse, **options)
         summary = result.stats.first().asDict()
+    elif args.command == "night":
+        options = {"start_date": args.start, "days": args.days, "as_of": args.as_of, "thresholds": args.thresholds}
+        status = monitor.nightly_cycle(spark, args.tables, args.warehouse, **options)
+        summary = {row["status"]: row["count"] for row in status.groupBy("status").count().collect()}
     elif args.command == "reingest":
         report = monitor.apply_redeliveries(FeedTables(spark, args.tables), Warehouse(spark, args.warehouse), as_of=args.as_of)
         counts = report.groupBy("accepted").count().collect()

@@ -137,10 +137,11 @@ def _check(metric: str, value: Column, tier: Column) -> Column:
     )
 
 
-def _numeric_checks(thresholds: Thresholds) -> list[Column]:
+def _numeric_checks(thresholds: Thresholds, names: tuple[str, ...] | None = None) -> list[Column]:
     return [
         _check(metric, F.col(metric), _tier(metric, key, direction, use_abs, thresholds))
         for metric, key, direction, use_abs in NUMERIC_CHECKS
+        if names is None or metric in names
     ]
 
 
@@ -165,10 +166,14 @@ def _unpivot(metrics: DataFrame, checks: list[Column]) -> DataFrame:
     return metrics.select(*BATCH_KEY, F.inline(F.array(*checks)))
 
 
-def classify_thresholds(metrics: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
-    """One row per batch and numeric metric with the severity reached and its threshold (NULL when fine)."""
-    thresholds = thresholds or Thresholds()
-    out = _unpivot(metrics, _numeric_checks(thresholds))
+def classify_thresholds(
+    metrics: DataFrame, thresholds: Thresholds | None = None, names: tuple[str, ...] | None = None
+) -> DataFrame:
+    """One row per batch and numeric metric with the severity reached and its threshold (NULL when fine).
+
+    ``names`` limits the metrics; the columns of the others may then be missing.
+    """
+    out = _unpivot(metrics, _numeric_checks(thresholds or Thresholds(), names))
     return out.select(*BATCH_KEY, "metric_name", "metric_value", "threshold_value", "severity")
 
 

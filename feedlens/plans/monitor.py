@@ -337,6 +337,29 @@ def publish_marts(
     return written["mart_source_status"]
 
 
+def nightly_cycle(
+    spark: SparkSession,
+    root: str,
+    warehouse: str | None = None,
+    *,
+    start_date: dt.date = DEFAULT_START,
+    days: int = 60,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    thresholds: Thresholds | None = None,
+) -> DataFrame:
+    """The whole night's work on one warehouse; returns the published status of every active source.
+
+    Merges registry updates, monitors the daily batches of the sources active
+    after that, applies redeliveries and publishes the marts. A stage that
+    fails ends the cycle, and the marts published before stay in place.
+    """
+    wh = _warehouse(spark, warehouse)
+    upsert_sources(spark, root, wh, as_of)
+    run_monitor(spark, root, wh, start_date=start_date, days=days, as_of=as_of, thresholds=thresholds)
+    apply_redeliveries(FeedTables(spark, root), wh, as_of=as_of, thresholds=thresholds)
+    return publish_marts(spark, root, wh, as_of)
+
+
 def stored_marts(t: FeedTables, wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The marts over the warehouse's registry, metrics and incidents."""
     sources = _existing(wh, "sources", t.feed_sources)

@@ -138,6 +138,23 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    # ---- appended tables -------------------------------------------------------
+
+    def append(self, table: str, df: DataFrame) -> int:
+        """Store rows beside those of earlier writes; returns the number of this write."""
+        version, path = self._next_folder(table)
+        df.write.parquet(path)
+        return version
+
+    def appended(self, table: str, schema: T.StructType | str) -> DataFrame:
+        """The rows of every committed write of a table, with the number of the write as ``v``."""
+        fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+        numbered = T.StructType([*fields, T.StructField("v", T.IntegerType())])
+        folders = [f"{self.root}/{table}/v={v:08d}" for v in self._versions(table)]
+        if not folders:
+            return self.spark.createDataFrame([], numbered)
+        return self.spark.read.schema(numbered).option("basePath", f"{self.root}/{table}").parquet(*folders)
+
     # ---- records ---------------------------------------------------------------
 
     def append_records(self, records: DataFrame) -> int:
@@ -155,11 +172,7 @@ class Warehouse:
 
     def all_record_rows(self) -> DataFrame:
         """Every stored record of every delivery, current or replaced, with its version ``v``."""
-        schema = T.StructType([*RECORD_TABLE_SCHEMA.fields, T.StructField("v", T.IntegerType())])
-        folders = [f"{self.root}/records/v={v:08d}" for v in self._versions("records")]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/records").parquet(*folders)
+        return self.appended("records", RECORD_TABLE_SCHEMA)
 
     def records(self) -> DataFrame:
         """Stored records of the current delivery of every batch key.

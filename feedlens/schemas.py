@@ -112,6 +112,11 @@ INPUT_SCHEMAS = {
         "customer_id string, amount double, status string, payload string"
     ),
     "record_drops": "batch_id bigint, line_no int, line string",
+    "resend_manifests": (
+        "batch_id bigint, source_id bigint, batch_date date, received_at timestamp, schema_version string, "
+        "schema_hash string, expected_schema_hash string, job_status string, line_count bigint"
+    ),
+    "resend_lines": "arrival_id bigint, batch_id bigint, line_no int, arrived_at timestamp, line string",
     "incident_state": (
         "incident_id string, source_id bigint, batch_date date, metric_name string, metric_value double, "
         "threshold_value double, severity string, status string, title string, details string, "

@@ -21,6 +21,8 @@ TABLE_NAMES = (
     "record_drops",
     "incident_state",
 )
+#: Deliveries sent again line by line; a deployment without them lacks these tables.
+RESEND_TABLES = ("resend_manifests", "resend_lines")
 
 
 def table_path(root: str, name: str) -> str:
@@ -46,8 +48,8 @@ def declared_types(name: str) -> dict[str, T.DataType]:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root``."""
-    if name not in TABLE_NAMES:
-        raise ValueError(f"unknown table {name!r}; expected one of {', '.join(TABLE_NAMES)}")
+    if name not in INPUT_SCHEMAS:
+        raise ValueError(f"unknown table {name!r}; expected one of {', '.join(INPUT_SCHEMAS)}")
     df = spark.read.parquet(table_path(root, name))
     declared = declared_types(name)
     # Cast to the declared types; feed times are UTC wall-clock values, read as session (UTC)
@@ -71,7 +73,7 @@ class FeedTables:
         self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_NAMES:
+        if name in (*TABLE_NAMES, *RESEND_TABLES):
             # One reader per table and job: the file listing and schema are resolved once.
             if name not in self._read:
                 self._read[name] = read_table(self.spark, self.root, name)
