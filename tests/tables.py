@@ -28,11 +28,17 @@ SCHEMAS = {
     "source_updates": pa.schema([("update_id", pa.int64()), ("source_name", pa.string()), ("source_type", pa.string()),
                                  ("domain", pa.string()), ("owner_team", pa.string()), ("expected_daily_records", pa.int64()),
                                  ("freshness_sla_minutes", pa.int32()), ("updated_at", TS)]),
+    "resend_manifests": pa.schema([("batch_id", pa.int64()), ("source_id", pa.int64()), ("batch_date", pa.date32()),
+                                   ("received_at", TS), ("schema_version", pa.string()), ("schema_hash", pa.string()),
+                                   ("expected_schema_hash", pa.string()), ("job_status", pa.string()),
+                                   ("line_count", pa.int64())]),
+    "resend_lines": pa.schema([("arrival_id", pa.int64()), ("batch_id", pa.int64()), ("line_no", pa.int32()),
+                               ("arrived_at", TS), ("line", pa.string())]),
 }
 SIG = "external_record_id|event_ts|customer_id|amount|status|payload:v1"
 
 
-def write_root(root, sources, manifests, records, drops=(), incidents=(), updates=()):
+def write_root(root, sources, manifests, records, drops=(), incidents=(), updates=(), resends=(), resend_lines=()):
     os.makedirs(root, exist_ok=True)
     frames = {
         "feed_sources": pd.DataFrame(
@@ -70,6 +76,15 @@ def write_root(root, sources, manifests, records, drops=(), incidents=(), update
             columns=["update_id", "source_name", "source_type", "domain", "owner_team", "expected_daily_records",
                      "freshness_sla_minutes", "updated_at"],
         ),
+        "resend_manifests": pd.DataFrame(
+            [
+                dict(batch_id=bid, source_id=sid, batch_date=d, received_at=rec, schema_version="v1",
+                     schema_hash=SIG, expected_schema_hash=SIG, job_status="success", line_count=count)
+                for bid, sid, d, rec, count in resends
+            ],
+            columns=[f.name for f in SCHEMAS["resend_manifests"]],
+        ),
+        "resend_lines": pd.DataFrame(list(resend_lines), columns=[f.name for f in SCHEMAS["resend_lines"]]),
     }
     for name, frame in frames.items():
         table = pa.Table.from_pandas(frame[[f.name for f in SCHEMAS[name]]], schema=SCHEMAS[name], preserve_index=False)
