@@ -28,6 +28,8 @@ from feedlens.session import materialize, scratch_path
 #: Payloads of at least so many bytes are stored once.
 REVISIT_BYTES = 1000
 SPLIT_BYTES = 8 << 20
+#: Tasks that read archives; more splits than this share tasks.
+MAX_READERS = 50_000
 _CHUNK = 1 << 20
 _MEMBER = b"\x1f\x8b\x08"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -192,7 +194,9 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                     yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
     schema = "path string, start bigint, fields map<string,string>, payload binary"
-    return splits.repartition("path", "start").mapInArrow(read, schema)
+    # The rows are tiny but stand for much work: a fixed number keeps Spark from merging their partitions.
+    readers = min(max(splits.count(), 1), MAX_READERS)
+    return splits.repartition(readers, "path", "start").mapInArrow(read, schema)
 
 
 def archive_report(spark: SparkSession, root: str) -> DataFrame:
