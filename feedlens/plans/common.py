@@ -18,7 +18,7 @@ from feedlens.operators.metrics import (
     record_counters,
     schema_drift_expr,
 )
-from feedlens.schemas import DEFAULT_AS_OF, RECORD_INPUT_COLUMNS
+from feedlens.schemas import BATCH_KEY, DEFAULT_AS_OF, RECORD_INPUT_COLUMNS
 from feedlens.sources.deliveries import current_batches
 from feedlens.sources.tables import FeedTables
 
@@ -62,7 +62,13 @@ def batch_measures(t: FeedTables) -> DataFrame:
 
 
 def metrics_of(t: FeedTables, as_of: dt.datetime = DEFAULT_AS_OF, batches: DataFrame | None = None) -> DataFrame:
-    """calculate_metrics over ``batches``, by default every current parquet delivery, of registered sources."""
+    """calculate_metrics over ``batches``, by default every current parquet delivery, of registered sources.
+
+    Metrics that a warehouse holds are returned as they are stored.
+    """
+    if t.stored_metrics is not None:
+        stored = t.stored_metrics
+        return stored if batches is None else stored.join(batches.select(*BATCH_KEY), BATCH_KEY, "left_semi")
     records = parquet_records(t)
     if batches is None:
         batches = parquet_batches(t)
@@ -71,8 +77,13 @@ def metrics_of(t: FeedTables, as_of: dt.datetime = DEFAULT_AS_OF, batches: DataF
     return calculate_metrics(batches, record_counters(records), t.feed_sources, as_of)
 
 
+def measured_batches(t: FeedTables) -> DataFrame:
+    """The batches that have metrics: those a warehouse holds, or else every current parquet delivery."""
+    return parquet_batches(t) if t.stored_metrics is None else t.stored_metrics.select(*BATCH_KEY)
+
+
 def newest_batches(t: FeedTables) -> DataFrame:
-    """The current parquet delivery of each source's newest batch date."""
-    batches = parquet_batches(t)
+    """The measured batch of each source's newest batch date."""
+    batches = measured_batches(t)
     newest = batches.groupBy("source_id").agg(F.max("batch_date").alias("batch_date"))
     return batches.join(newest, ["source_id", "batch_date"], "left_semi")

@@ -8,8 +8,10 @@ part of a write, and a write that stops halfway changes nothing.
 * Tables keyed by batch (jobs, batches, metrics, incidents) are partitioned by
   ``batch_date``. A merge writes the dates it touches, in full; the table is
   the newest folder of each date.
-* The registry, published marts and streaming results are written whole; the
-  table is the newest folder.
+* The registry and published marts are written whole; the table is the newest
+  folder.
+* Streams append what arrives and what they find out about it; the newest
+  finding about a delivery counts.
 * Records are appended. Each row of the batches table names the folder that
   holds its records, so replacing a batch, even by an empty delivery, replaces
   all of its records in the same step.
@@ -138,6 +140,12 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def stored_inputs(self) -> dict[str, DataFrame]:
+        """What this warehouse holds, under the names by which reports know the tables."""
+        names = {"sources": "feed_sources", "incidents": "incident_state"}
+        tables = ("sources", "incidents", "metrics", "batches", "jobs")
+        return {names.get(table, table): self.read(table) for table in tables if self.has(table)}
+
     # ---- appended tables -------------------------------------------------------
 
     def append(self, table: str, df: DataFrame) -> int:
@@ -155,6 +163,13 @@ class Warehouse:
             return self.spark.createDataFrame([], numbered)
         return self.spark.read.schema(numbered).option("basePath", f"{self.root}/{table}").parquet(*folders)
 
+    def newest(self, table: str, schema: T.StructType | str, key: str) -> DataFrame:
+        """The row of each ``key`` from the last write that has one, for writes with one row per key."""
+        rows = self.appended(table, schema)
+        carried = [c for c in rows.columns if c not in (key, "v")]
+        last = rows.groupBy(key).agg(F.max(F.struct("v", *carried)).alias("_last"))
+        return last.select(key, *[f"_last.{c}" for c in carried])
+
     # ---- records ---------------------------------------------------------------
 
     def append_records(self, records: DataFrame) -> int:

@@ -50,10 +50,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root``."""
     if name not in INPUT_SCHEMAS:
         raise ValueError(f"unknown table {name!r}; expected one of {', '.join(INPUT_SCHEMAS)}")
-    df = spark.read.parquet(table_path(root, name))
+    return as_declared(spark.read.parquet(table_path(root, name)), name)
+
+
+def as_declared(df: DataFrame, name: str) -> DataFrame:
+    """Cast an input table to its declared types.
+
+    Feed times are UTC wall-clock values, read as session (UTC) timestamps.
+    Columns beyond the declaration are kept so audits can report them.
+    """
     declared = declared_types(name)
-    # Cast to the declared types; feed times are UTC wall-clock values, read as session (UTC)
-    # timestamps. Columns beyond the declaration are kept so audits can report them.
     return df.select(
         *[
             F.col(f.name).cast(declared[f.name]).alias(f.name)
@@ -65,12 +71,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class FeedTables:
-    """Lazy access to the input tables under one root folder."""
+    """Lazy access to the input tables under one root folder.
+
+    ``stored`` tables take the place of the input tables of the same name.
+    With ``metrics`` among them, reports show these instead of measuring.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, stored: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._read: dict[str, DataFrame] = {}
+        self._read: dict[str, DataFrame] = dict(stored or {})
+        self.stored_metrics = self._read.get("metrics")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in (*TABLE_NAMES, *RESEND_TABLES):
@@ -81,6 +92,7 @@ class FeedTables:
         raise AttributeError(name)
 
     def register_views(self) -> None:
-        """Expose every input table as a temporary view of the same name."""
-        for name in TABLE_NAMES:
-            read_table(self.spark, self.root, name).createOrReplaceTempView(name)
+        """Expose every table as a temporary view of the same name."""
+        for name in dict.fromkeys([*TABLE_NAMES, *self._read]):
+            table = self._read[name] if name in self._read else getattr(self, name)
+            table.createOrReplaceTempView(name)

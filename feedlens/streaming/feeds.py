@@ -1,20 +1,16 @@
 """Structured Streaming versions of ingestion and batch metrics.
 
 Manifests and records arrive as files. Nothing is dropped for arriving late
-(there is no watermark): the state of every batch stays open because a
-source may still redeliver it. State stays proportional to what must be
-remembered anyway: one row per batch key or delivery, plus one entry per
-distinct record id for the exact duplicate count.
+(there is no watermark), because a source may redeliver any batch. No query
+keeps state in memory for that: what arrives is stored, and each micro-batch
+measures the deliveries it touched again from their stored records.
 
 * ``ingest_records`` stores arriving records partitioned by batch_date and
   quarantines records of unknown deliveries, through exactly-once file sinks.
-* ``maintain_batch_metrics`` keeps three small results current: the current
-  delivery per key and the per-delivery counters (complete-mode aggregations
-  written as table versions per micro-batch; a replayed micro-batch rewrites
-  the same content), and the distinct record ids (deduplicated and appended
-  through an exactly-once file sink). Metrics, incidents and the status board
-  are read from those results, so a metric that stops breaching withdraws its
-  incident on the next read.
+* ``maintain_batch_metrics`` appends arriving manifests and records, and the
+  new counters of each touched delivery. Metrics, incidents and the status
+  board are read from the current deliveries and their newest counters, so a
+  metric that stops breaching withdraws its incident on the next read.
 
 Every query keeps its progress in a checkpoint folder under ``state``;
 running again with the same ``state`` resumes where the last run stopped.
@@ -26,23 +22,26 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedlens.functions.columns import is_missing
 from feedlens.operators.incidents import build_incidents
 from feedlens.operators.marts import mart_source_status
-from feedlens.operators.metrics import metrics_from_counted
+from feedlens.operators.metrics import calculate_metrics, record_counters
+from feedlens.plans.common import records_of
 from feedlens.plans.storage import Warehouse
-from feedlens.schemas import (
-    CRITICAL_COLUMNS,
-    DEFAULT_AS_OF,
-    MEASURED_COLUMNS,
-    METRICS_TABLE_COLUMNS,
-    RECORD_INPUT_COLUMNS,
-)
+from feedlens.schemas import DEFAULT_AS_OF, INPUT_SCHEMAS, MEASURED_COLUMNS, METRICS_TABLE_COLUMNS
 from feedlens.session import prepare, scratch_path
-from feedlens.sources.deliveries import latest_per_key
-from feedlens.sources.tables import read_table, table_path
+from feedlens.sources.deliveries import current_batches
+from feedlens.sources.tables import as_declared, read_table, table_path
+
+#: The measured part of arriving records, with the number of the micro-batch that brought them.
+ARRIVED = (
+    "batch_id bigint, external_record_id string, event_ts timestamp, customer_id string, amount double, "
+    "status string, epoch bigint"
+)
+COUNTERS = (
+    "batch_id bigint, n bigint, missing_critical bigint, missing_measured bigint, id_values bigint, "
+    "distinct_ids bigint, newest_event timestamp"
+)
 
 
 def stream_path(root: str, name: str) -> str:
@@ -51,18 +50,11 @@ def stream_path(root: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An input table as a file stream, with its timestamps read as UTC."""
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema)
+    """An input table as a file stream, with its declared types."""
+    reader = spark.readStream.schema(spark.read.parquet(table_path(root, name)).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(stream_path(root, name))
-    return df.select(
-        *[
-            F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    return as_declared(reader.parquet(stream_path(root, name)), name)
 
 
 def _stored_record_columns(records: DataFrame) -> DataFrame:
@@ -123,55 +115,36 @@ def read_ingested(spark: SparkSession, stored_path: str) -> DataFrame:
     )
 
 
-def _delivery_counters(records: DataFrame) -> DataFrame:
-    """Per-delivery counters that only need sums and maxima (the distinct ids come separately)."""
-    floating = {"amount"}
-    watched = list(dict.fromkeys([*CRITICAL_COLUMNS, *MEASURED_COLUMNS]))
-    miss = {c: is_missing(c, floating=c in floating).cast("long") for c in watched}
-    return records.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        sum((F.sum(miss[c]) for c in CRITICAL_COLUMNS), F.lit(0)).alias("missing_critical"),
-        sum((F.sum(miss[c]) for c in MEASURED_COLUMNS), F.lit(0)).alias("missing_measured"),
-        F.count("external_record_id").alias("id_values"),
-        F.max("event_ts").alias("newest_event"),
-    )
-
+def count_arrivals(wh: Warehouse, arrived: DataFrame, epoch: int) -> None:
+    """Store a micro-batch's records and count every delivery they belong to anew.
 
-def _snapshot_writer(wh: Warehouse, table: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        wh.write(table, batch)
-
-    return write
+    A micro-batch that runs again after a stop finds its records stored under
+    its number ``epoch`` and does not store them twice.
+    """
+    own = F.col("epoch") == epoch
+    if wh.appended("stream_records", ARRIVED).where(own).isEmpty():
+        wh.append("stream_records", arrived.withColumn("epoch", F.lit(epoch).cast("bigint")))
+    records = wh.appended("stream_records", ARRIVED)
+    touched = records.where(own).select("batch_id").distinct()
+    wh.append("stream_counters", record_counters(records_of(records, touched)))
 
 
 def maintain_batch_metrics(
     spark: SparkSession, root: str, state: str, *, max_files_per_trigger: int | None = None
 ) -> Warehouse:
     """Consume the available manifests and records, updating the per-batch results under ``state``."""
-    prepare(spark)
-    wh = Warehouse(spark, state)
+    wh = Warehouse(prepare(spark), state)
     checkpoints = f"{wh.root}/_checkpoints"
     manifests = read_stream(spark, root, "batch_manifests", max_files_per_trigger)
-    deliveries = latest_per_key(manifests.where(F.col("file_format") == "parquet"))
-    records = read_stream(spark, root, "batch_records", max_files_per_trigger).select(*RECORD_INPUT_COLUMNS)
+    records = read_stream(spark, root, "batch_records", max_files_per_trigger).select("batch_id", *MEASURED_COLUMNS)
     queries = [
-        deliveries.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(wh, "stream_deliveries"))
-        .option("checkpointLocation", f"{checkpoints}/deliveries")
+        # Repeated manifest rows are copies, so a micro-batch may be stored twice.
+        manifests.writeStream.foreachBatch(lambda arrived, _: wh.append("stream_manifests", arrived))
+        .option("checkpointLocation", f"{checkpoints}/manifests")
         .trigger(availableNow=True)
         .start(),
-        _delivery_counters(records)
-        .writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(wh, "stream_counters"))
-        .option("checkpointLocation", f"{checkpoints}/counters")
-        .trigger(availableNow=True)
-        .start(),
-        records.where(F.col("external_record_id").isNotNull())
-        .select("batch_id", "external_record_id")
-        .dropDuplicates(["batch_id", "external_record_id"])
-        .writeStream.format("parquet")
-        .option("path", f"{wh.root}/stream_ids")
-        .option("checkpointLocation", f"{checkpoints}/ids")
+        records.writeStream.foreachBatch(lambda arrived, epoch: count_arrivals(wh, arrived, epoch))
+        .option("checkpointLocation", f"{checkpoints}/records")
         .trigger(availableNow=True)
         .start(),
     ]
@@ -182,26 +155,8 @@ def maintain_batch_metrics(
 
 def streamed_metrics(wh: Warehouse, sources: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Quality metrics of every current delivery from the stream-maintained results."""
-    spark = wh.spark
-    deliveries = wh.read("stream_deliveries")
-    counters = wh.read("stream_counters") if wh.has("stream_counters") else None
-    ids_path = f"{wh.root}/stream_ids"
-    if wh.exists(ids_path):
-        ids = spark.read.parquet(ids_path)
-    else:
-        ids = spark.createDataFrame([], "batch_id bigint, external_record_id string")
-    distinct = ids.groupBy("batch_id").agg(F.count(F.lit(1)).alias("distinct_ids"))
-    if counters is None:
-        counted = deliveries.withColumn("n", F.lit(0).cast("bigint"))
-        for c in ("missing_critical", "missing_measured", "id_values", "distinct_ids"):
-            counted = counted.withColumn(c, F.lit(0).cast("bigint"))
-        counted = counted.withColumn("newest_event", F.lit(None).cast("timestamp"))
-    else:
-        counted = deliveries.join(counters, "batch_id", "left").join(distinct, "batch_id", "left")
-        counted = counted.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint")).withColumn(
-            "distinct_ids", F.coalesce(F.col("distinct_ids"), F.lit(0))
-        )
-    return metrics_from_counted(counted, sources, as_of)
+    deliveries = current_batches(wh.appended("stream_manifests", INPUT_SCHEMAS["batch_manifests"]))
+    return calculate_metrics(deliveries, wh.newest("stream_counters", COUNTERS, "batch_id"), sources, as_of)
 
 
 # ---- jobs over the tables under ``root`` -------------------------------------------

@@ -95,10 +95,7 @@ def apply_resends(
 
 def latest_outcomes(wh: Warehouse) -> DataFrame:
     """The newest outcome of every delivery of which lines have arrived."""
-    outcomes = wh.appended("resend_outcomes", OUTCOMES)
-    carried = [c for c in outcomes.columns if c not in ("batch_id", "v")]
-    newest = outcomes.groupBy("batch_id").agg(F.max(F.struct("v", *carried)).alias("_newest"))
-    return newest.select("batch_id", *[f"_newest.{c}" for c in carried])
+    return wh.newest("resend_outcomes", OUTCOMES, "batch_id")
 
 
 def resent_records(wh: Warehouse) -> DataFrame:

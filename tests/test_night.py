@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from feedlens.plans import monitor
+from feedlens.plans import monitor, reports
 
 from tables import line, write_root
 
@@ -29,3 +29,15 @@ def test_night_uses_the_merged_registry_and_redeliveries(spark, scratch):
         assert rows["one"].open_incidents == 1
         # The redelivery has no repeated id, and the new expectation is two records.
         assert (rows["retired"].duplicate_rate, rows["retired"].record_count_delta) == (0.0, 0.0)
+
+    # Reports over the warehouse show what the night stored, not the input tables.
+    board = reports.status_board(spark, root, warehouse=warehouse).orderBy("position").collect()
+    assert [(r.source_name, r.status) for r in board] == [("one", "critical"), ("retired", "critical"), ("new", "no_data")]
+    recent = reports.recent_quality(spark, root, as_of_date="2026-05-02", days=5, warehouse=warehouse).collect()
+    assert sorted((r.source_name, r.total_records) for r in recent) == [("one", 1), ("retired", 2)]
+    (day,) = reports.source_history(spark, root, "retired", warehouse=warehouse).collect()
+    assert (day.duplicate_rate, day.record_count_delta) == (0.0, 0.0)
+    query = "SELECT count(*) AS n FROM metrics JOIN mart_source_status USING (source_id) WHERE status = :status"
+    assert reports.sql_query(spark, root, query, {"status": "critical"}, warehouse).first().n == 2
+    assert reports.open_incident_count(spark, root).first().open_incidents == 0
+    assert reports.open_incident_count(spark, root, warehouse).first().open_incidents > 0

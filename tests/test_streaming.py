@@ -1,14 +1,18 @@
 """Streaming results equal the batch results, also when input arrives in parts across restarts."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 
 from feedlens.operators.incidents import build_incidents
-from feedlens.plans import monitor, quality, reports
+from feedlens.plans import quality, reports
+from feedlens.schemas import MEASURED_COLUMNS
 from feedlens.sources.tables import read_table
 from feedlens.streaming import feeds
 
+from tables import write_root
+
 METRIC_COLUMNS = [
     "source_id", "batch_date", "completeness_rate", "freshness_lag_minutes", "duplicate_rate", "null_rate",
     "record_count_delta", "schema_drift_flag", "failed_jobs_count", "total_records",
@@ -59,6 +63,26 @@ def test_restart_with_late_parts_gives_the_batch_result(spark, sf001, scratch):
     assert _rows(streamed_incidents, incident_columns) == _rows(reports.build_incidents(spark, sf001), incident_columns)
 
 
+def test_a_repeated_micro_batch_counts_once_and_no_state_is_kept(spark, scratch):
+    day, received = dt.date(2026, 5, 1), dt.datetime(2026, 5, 2, 1)
+    root = write_root(
+        os.path.join(scratch, "tables"),
+        sources=[(1, "one", 4, True)],
+        manifests=[(10, 1, day, received, "success", "parquet")],
+        records=[(10, 1, day, rid, dt.datetime(2026, 5, 1, 23), "{}") for rid in ("a", "a", "b", None)],
+    )
+    wh = feeds.maintain_batch_metrics(spark, root, os.path.join(scratch, "state"))
+    sources = read_table(spark, root, "feed_sources")
+    (want,) = feeds.streamed_metrics(wh, sources).collect()
+    assert (want.total_records, want.duplicate_rate, want.freshness_lag_minutes) == (4, 0.25, 120.0)
+    arrived = read_table(spark, root, "batch_records").select("batch_id", *MEASURED_COLUMNS)
+    feeds.count_arrivals(wh, arrived, 0)
+    assert feeds.streamed_metrics(wh, sources).collect() == [want]
+    feeds.count_arrivals(wh, arrived, 1)
+    assert feeds.streamed_metrics(wh, sources).first().total_records == 8
+    assert not [name for name, _, _ in os.walk(wh.root) if os.path.basename(name) == "state" and name != wh.root]
+
+
 def test_ingest_stores_each_record_once_and_quarantines_unknown(spark, sf001, scratch):
     root = os.path.join(scratch, "tables")
     # Manifests are known up front; records arrive in two parts.
