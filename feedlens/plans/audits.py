@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import validation
 from feedlens.plans.common import metrics_of, parquet_batches, parquet_records
+from feedlens.plans.storage import Warehouse
 from feedlens.schemas import NO_EVENT_LAG
 from feedlens.session import prepare, scratch_path
 from feedlens.sources import deliveries as delivery_ops
@@ -147,15 +148,14 @@ def constraint_audit(spark: SparkSession, root: str, output: str | None = None)
     """Run every schema check, write each check's full findings under ``output``, count them.
 
     ``output`` defaults to a fresh folder under the session's checkpoint
-    folder. Returns one row per check, 0 when it found nothing.
+    folder. Findings of earlier audits stay there as older versions of the
+    tables. Returns one row per check, 0 when it found nothing.
     """
     prepare(spark)
-    output = output or scratch_path(spark, "constraint-audit")
+    findings = Warehouse(spark, output or scratch_path(spark, "constraint-audit"))
     counts = []
     for name, job in AUDIT_CHECKS:
-        path = f"{output.rstrip('/')}/{name}"
-        job(spark, root).write.mode("overwrite").parquet(path)
-        found = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("violations"))
+        found = findings.write(name, job(spark, root)).agg(F.count(F.lit(1)).alias("violations"))
         counts.append(found.select(F.lit(name).alias("check_name"), F.col("violations").cast("bigint")))
     out = counts[0]
     for part in counts[1:]:

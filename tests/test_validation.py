@@ -2,12 +2,17 @@
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 from feedlens.operators import validation
+from feedlens.plans import audits
+from feedlens.plans.storage import Warehouse
 from feedlens.schemas import EXPECTED_SIGNATURE
 from feedlens.sources.lines import coerce_lines, line_failures, parse_lines
 
+from tables import write_root
+
 DROPS = "batch_id long, line_no int, line string"
 
 
@@ -137,3 +142,22 @@ def test_lines_hold_exactly_one_object_plain_numbers_and_utc(spark):
 def test_payloads_that_are_not_one_object_have_no_keys(spark):
     records = spark.createDataFrame([(1, '{"z":1} junk'), (1, '{"y":1}'), (1, "[1]"), (1, None)], "batch_id long, payload string")
     assert [r.payload_key for r in validation.unexpected_payload_keys(records).collect()] == ["y"]
+
+
+def test_audit_stores_its_findings_and_keeps_earlier_ones(spark, scratch):
+    day, received = dt.date(2026, 5, 1), dt.datetime(2026, 5, 2, 1)
+    root = write_root(
+        os.path.join(scratch, "tables"),
+        sources=[(1, "one", 0, True)],
+        manifests=[(10, 1, day, received, "success", "parquet"), (11, 7, day, received, "success", "parquet")],
+        records=[(10, 1, day, "a", received, "{}")],
+        drops=[(20, 1, "not json")],
+    )
+    output = os.path.join(scratch, "findings")
+    for _ in range(2):
+        counts = {r.check_name: r.violations for r in audits.constraint_audit(spark, root, output).collect()}
+        assert counts["row_constraints"] == 1 and counts["record_lines"] == 1 and counts["unique_keys"] == 0
+    stored = Warehouse(spark, output)
+    assert [(r.row_id, r.column, r.rule) for r in stored.read("row_constraints").collect()] == [("1", "expected_daily_records", "range")]
+    assert 7 in {int(r.value) for r in stored.read("foreign_keys").collect()}
+    assert len(os.listdir(os.path.join(output, "record_lines"))) == 2
