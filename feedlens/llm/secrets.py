@@ -1,9 +1,9 @@
 """Find credentials in texts with built-in SQL functions only.
 
 Known forms are found by pattern. Other secrets are long strings that look
-random: in some window of 20 characters, their Shannon entropy is higher than
-words, paths or numbers reach. As the window slides, only the counts of the
-character that leaves and the one that enters change the entropy.
+random: some window of 20 characters has the Shannon entropy, and changes as
+often between small letters, capitals, digits and signs, as random strings of
+its alphabet do.
 """
 
 from __future__ import annotations
@@ -32,8 +32,17 @@ _RARE = {"hex": r"[0-9a-f]{24}"}
 WINDOW = 20
 #: Strings judged by their entropy. Longer ones are judged in parts of 200 characters.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,200}"
-#: Character class of a string, and the bits a character must carry in its most random window. The first match counts.
-CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[0-9A-Za-z]+$", 3.9), (r"^[A-Za-z0-9+/_=-]+$", 4.0))
+#: Look of a window, with the bits a character and the runs of one kind of character that it needs. The first match
+#: counts. Of random windows of these looks, about 1% have fewer bits and about 1% fewer runs. Windows of other looks,
+#: which names and paths have too, need more bits than those reach.
+CLASSES = (
+    (r"^(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F]+$", 2.88, 4),
+    (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", 3.34, 4),
+    (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", 3.34, 2),
+    (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.64, 8),
+    (r"^", 4.0, 1),
+)
+RUN = r"[a-z]+|[A-Z]+|[0-9]+|[+/_=-]+"
 #: Strings that are random by design but not secret: UUIDs, checksums with their name, alphabets, placeholders.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
@@ -103,14 +112,22 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.aggregate(slides, start, slide, lambda state: F.log2(F.lit(float(window))) - state["least"] / window)
 
 
+def _random_window(window: Column) -> Column:
+    bits, runs = F.lit(99.0), F.lit(99)
+    for pattern, least_bits, least_runs in reversed(CLASSES):
+        bits = F.when(window.rlike(pattern), least_bits).otherwise(bits)
+        runs = F.when(window.rlike(pattern), least_runs).otherwise(runs)
+    changing = F.size(F.regexp_extract_all(window, F.lit(RUN), F.lit(0))) >= runs
+    return F.when(changing, window_entropy(window) >= bits).otherwise(False)
+
+
 def _looks_random(found: Column, allowed: Sequence[str]) -> Column:
-    needed = F.lit(99.0)
-    for pattern, bits in reversed(CLASSES):
-        needed = F.when(found.rlike(pattern), F.lit(bits)).otherwise(needed)
     mixed = found.rlike("[0-9]") & found.rlike("[A-Za-z]")
     for pattern in allowed:
         mixed = mixed & ~found.rlike(pattern)
-    return F.when(mixed, window_entropy(found) >= needed).otherwise(False)
+    places = F.sequence(F.lit(1), F.length(found) - WINDOW + 1)
+    some = F.exists(places, lambda i: _random_window(F.substring(found, i, F.lit(WINDOW))))
+    return F.when(mixed, some).otherwise(False)
 
 
 def find_secrets(

@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import math
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -35,6 +36,29 @@ def test_redaction_merges_overlaps(spark, documents):
     assert redact_secrets(docs.limit(0)).count() == 0
 
 
+def test_random_strings_of_every_alphabet_are_found(spark):
+    small, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = {
+        "hex": digits + "ABCDEF",
+        "small": small + digits,
+        "base32": small.upper() + "234567",
+        "mixed": small + small.upper() + digits,
+        "base64": small + small.upper() + digits + "+/",
+    }
+    draw = random.Random(3)
+    rows = [
+        (name, n, "".join(draw.choices(letters, k=n)))
+        for name, letters in alphabets.items()
+        for n in (20, 24, 32)
+        for _ in range(1000)
+    ]
+    found = find_secrets(spark.createDataFrame(rows, "alphabet string, length int, text string"))
+    shares = found.groupBy("alphabet", "length").agg(F.avg((F.size("secrets") > 0).cast("int")).alias("share")).collect()
+    least = {20: 0.94, 24: 0.965, 32: 0.985}
+    assert len(shares) == 15
+    assert [r for r in shares if r.share < least[r.length]] == []
+
+
 def test_sliding_entropy_equals_counting_each_window(spark):
     texts = [KEY, "a" * 30, "ab" * 15 + KEY, "0123456789" * 3, "x" * 20]
 
