@@ -30,8 +30,10 @@ KNOWN_FORMS = (
 _RARE = {"hex": r"[0-9a-f]{24}"}
 
 WINDOW = 20
-#: Strings judged by their entropy. Longer ones are judged in parts of 200 characters.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,200}"
+#: Strings judged by their windows.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Parts of 200 characters, which keep the work on long strings linear. They overlap by 19, so each window lies in one.
+PARTS = r"(?s)(?=(.{20,200})).{1,181}"
 #: Look of a window, with the bits a character and the runs of one kind of character that it needs. The first match
 #: counts. Of random windows of these looks, about 1% have fewer bits and about 1% fewer runs. Windows of other looks,
 #: which names and paths have too, need more bits than those reach.
@@ -125,9 +127,12 @@ def _looks_random(found: Column, allowed: Sequence[str]) -> Column:
     mixed = found.rlike("[0-9]") & found.rlike("[A-Za-z]")
     for pattern in allowed:
         mixed = mixed & ~found.rlike(pattern)
-    places = F.sequence(F.lit(1), F.length(found) - WINDOW + 1)
-    some = F.exists(places, lambda i: _random_window(F.substring(found, i, F.lit(WINDOW))))
-    return F.when(mixed, some).otherwise(False)
+
+    def some(part: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(part) - WINDOW + 1)
+        return F.exists(places, lambda i: _random_window(F.substring(part, i, F.lit(WINDOW))))
+
+    return F.when(mixed, F.exists(F.regexp_extract_all(found, F.lit(PARTS), F.lit(1)), some)).otherwise(False)
 
 
 def find_secrets(

@@ -59,6 +59,16 @@ def test_random_strings_of_every_alphabet_are_found(spark):
     assert [r for r in shares if r.share < least[r.length]] == []
 
 
+def test_long_strings_are_found_whole(spark, documents):
+    draw = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    long, key = "".join(draw.choices(letters, k=210)), "".join(draw.choices(letters, k=26))
+    path = "some/plain/words/" * 11
+    texts = [f"a {long} b", *(f"a {path[:n]}/{key} b" for n in range(170, 187)), "a " + path * 50 + "1 b"]
+    redacted = [r.text for r in redact_secrets(documents(texts)).orderBy("doc_id").collect()]
+    assert redacted == ["a [secret] b"] * 18 + texts[-1:]
+
+
 def test_sliding_entropy_equals_counting_each_window(spark):
     texts = [KEY, "a" * 30, "ab" * 15 + KEY, "0123456789" * 3, "x" * 20]
 
