@@ -114,6 +114,28 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.aggregate(slides, start, slide, lambda state: F.log2(F.lit(float(window))) - state["least"] / window)
 
 
+def _outside(span: Column, taken: Column) -> Column:
+    """The parts of a span that none of the ``taken`` spans covers, if they are long enough for a window."""
+
+    def part(start: Column, end: Column) -> Column:
+        rest = F.struct(
+            start.alias("start"),
+            span["rank"].alias("rank"),
+            end.alias("end"),
+            span["kind"].alias("kind"),
+            F.substring(span["found"], start - span["start"] + 1, end - start).alias("found"),
+        )
+        return F.when(end - start >= WINDOW, F.array(rest)).otherwise(F.array().cast(_SPANS))
+
+    def step(done: Column, other: Column) -> Column:
+        parts = F.concat(done["parts"], part(done["at"], other["start"]))
+        return F.struct(F.greatest(done["at"], other["end"]).alias("at"), parts.alias("parts"))
+
+    near = F.array_sort(F.filter(taken, lambda t: (t["start"] < span["end"]) & (span["start"] < t["end"])))
+    start = F.struct(span["start"].alias("at"), F.array().cast(_SPANS).alias("parts"))
+    return F.aggregate(near, start, step, lambda done: F.concat(done["parts"], part(done["at"], span["end"])))
+
+
 def _random_window(window: Column) -> Column:
     bits, runs = F.lit(99.0), F.lit(99)
     for pattern, least_bits, least_runs in reversed(CLASSES):
@@ -150,11 +172,8 @@ def find_secrets(
     forms = [_matches(text, p, rank, kind, group, least) for rank, (kind, p, group, least) in enumerate(KNOWN_FORMS)]
     found = documents.withColumn(known, F.concat(*forms))
     found = found.withColumn(random, _matches(text, CANDIDATE, len(KNOWN_FORMS), "entropy"))
-    apart = F.filter(
-        F.col(random),
-        lambda s: ~F.exists(F.col(known), lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        & _looks_random(s["found"], allowed),
-    )
+    apart = F.flatten(F.transform(random, lambda s: _outside(s, F.col(known))))
+    apart = F.filter(apart, lambda s: _looks_random(s["found"], allowed))
     return found.withColumn(name, F.array_sort(F.concat(F.col(known), apart))).drop(known, random)
 
 

@@ -16,6 +16,8 @@ TEXTS = {
     f"TOKEN={HEX}": [("assign", 0, 30), ("hex", 6, 30)],
     "AKIA" + "B" * 15 + " AKIA" + "C" * 16: [("access", 20, 40)],
     f"see {KEY} there": [("entropy", 4, 27)],
+    f"AKIA{'C' * 16}/{KEY}": [("access", 0, 20), ("entropy", 20, 44)],
+    f"{KEY}-{HEX}_{KEY}": [("entropy", 0, 24), ("hex", 24, 48), ("entropy", 48, 72)],
     "id 123e4567-e89b-12d3-a456-426614174000": [],
     "an/ordinary/path/of/words/with/1/number": [],
     "": [],
