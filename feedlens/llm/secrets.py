@@ -45,12 +45,13 @@ CLASSES = (
     (r"^", 4.0, 1),
 )
 RUN = r"[a-z]+|[A-Z]+|[0-9]+|[+/_=-]+"
-#: Strings that are random by design but not secret: UUIDs, checksums with their name, alphabets, placeholders.
+#: Parts of strings that are random by design but not secret: UUIDs, checksums with their name, and words with an
+#: alphabet or a placeholder. What stands beside them is judged without them.
 ALLOWED = (
-    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"(?i)^(sha(1|256|384|512)|md5)[-_=]",
-    r"(?i)abcdefghij|0123456789",
-    r"(?i)example|placeholder|x{8}",
+    r"(?i)(?<![0-9a-z])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])",
+    r"(?i)(?<![0-9a-z])(md5[-_=][0-9a-z+/]{22}==|sha1[-_=][0-9a-z+/]{27}=|sha256[-_=][0-9a-z+/]{43}="
+    r"|sha384[-_=][0-9a-z+/]{64}(?![0-9a-z+/])|sha512[-_=][0-9a-z+/]{86}==|(sha(1|256|384|512)|md5)[-_=][0-9a-z]+)",
+    r"(?i)(?<![0-9a-z])[0-9a-z]*(abcdefghij|0123456789|example|placeholder|x{8})[0-9a-z]*",
 )
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,found:string>>"
@@ -145,16 +146,23 @@ def _random_window(window: Column) -> Column:
     return F.when(changing, window_entropy(window) >= bits).otherwise(False)
 
 
-def _looks_random(found: Column, allowed: Sequence[str]) -> Column:
-    mixed = found.rlike("[0-9]") & found.rlike("[A-Za-z]")
-    for pattern in allowed:
-        mixed = mixed & ~found.rlike(pattern)
+def _harmless(span: Column, allowed: Sequence[str]) -> Column:
+    """Where a span has parts that ``allowed`` patterns match."""
 
+    def moved(part: Column) -> Column:
+        return part.withField("start", part["start"] + span["start"]).withField("end", part["end"] + span["start"])
+
+    parts = [_matches(span["found"], pattern, 0, "allowed") for pattern in allowed]
+    return F.transform(F.concat(F.array().cast(_SPANS), *parts), moved)
+
+
+def _looks_random(found: Column) -> Column:
     def some(part: Column) -> Column:
         places = F.sequence(F.lit(1), F.length(part) - WINDOW + 1)
         return F.exists(places, lambda i: _random_window(F.substring(part, i, F.lit(WINDOW))))
 
-    return F.when(mixed, F.exists(F.regexp_extract_all(found, F.lit(PARTS), F.lit(1)), some)).otherwise(False)
+    parts = F.regexp_extract_all(found, F.lit(PARTS), F.lit(1))
+    return F.when(found.rlike("[0-9]") & found.rlike("[A-Za-z]"), F.exists(parts, some)).otherwise(False)
 
 
 def find_secrets(
@@ -164,7 +172,7 @@ def find_secrets(
 
     Positions count characters from 0, ends are exclusive, and spans are in
     order of start and rank. Kinds are those of ``KNOWN_FORMS`` and
-    ``entropy``, which never overlaps them; ``allowed`` patterns suppress it.
+    ``entropy``, which never overlaps them or what ``allowed`` patterns match.
     A null or empty text has no secrets. Rows and other columns stay as they are.
     """
     known, random = free_name(documents, "known_forms"), free_name(documents, "random_strings")
@@ -172,8 +180,8 @@ def find_secrets(
     forms = [_matches(text, p, rank, kind, group, least) for rank, (kind, p, group, least) in enumerate(KNOWN_FORMS)]
     found = documents.withColumn(known, F.concat(*forms))
     found = found.withColumn(random, _matches(text, CANDIDATE, len(KNOWN_FORMS), "entropy"))
-    apart = F.flatten(F.transform(random, lambda s: _outside(s, F.col(known))))
-    apart = F.filter(apart, lambda s: _looks_random(s["found"], allowed))
+    apart = F.flatten(F.transform(random, lambda s: _outside(s, F.concat(known, _harmless(s, allowed)))))
+    apart = F.filter(apart, lambda s: _looks_random(s["found"]))
     return found.withColumn(name, F.array_sort(F.concat(F.col(known), apart))).drop(known, random)
 
 

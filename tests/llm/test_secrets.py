@@ -18,6 +18,10 @@ TEXTS = {
     f"see {KEY} there": [("entropy", 4, 27)],
     f"AKIA{'C' * 16}/{KEY}": [("access", 0, 20), ("entropy", 20, 44)],
     f"{KEY}-{HEX}_{KEY}": [("entropy", 0, 24), ("hex", 24, 48), ("entropy", 48, 72)],
+    f"/srv/example/{KEY}": [("entropy", 12, 36)],
+    f"123e4567-e89b-12d3-a456-426614174000/{KEY}": [("entropy", 36, 60)],
+    f"sha256-{'q7Gh2Kd9Lm3' * 3}Zx8Vb4+c1/=": [],
+    "key_example1q7Gh2Kd9Lm3Zx8Vb4": [],
     "id 123e4567-e89b-12d3-a456-426614174000": [],
     "an/ordinary/path/of/words/with/1/number": [],
     "": [],
