@@ -1,16 +1,17 @@
 """Find licence notices in texts, whole or slightly reworded.
 
-MinHash values of overlapping text windows retrieve the templates that a
-window may contain. Each value is a band of its own. A window has twice the
-length of a template and starts every template length, so some window holds
-any occurrence whole; with 80% of a template in it, one of 32 values is equal
-in all but one of a million cases. What is retrieved is then compared shingle
-by shingle.
+Texts and templates are compared by their shingles. A table of all templates'
+shingles gives the few places of a text that any template shares; where enough
+shingles of one template lie close together, its notice stands. Related
+licences differ in a word or two, so the words that tell them apart must agree,
+and of notices that overlap the one with most words in common counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,74 +22,110 @@ from feedlens.llm.frames import in_small_batches
 from feedlens.llm.license_notices import NOTICES
 from feedlens.llm.words import ALPHANUMERIC, hash_words, run_hashes, text_slices
 
-SHINGLE, BANDS = 5, 32
+SHINGLE = 5
 #: Part of a template's shingles that a text must contain.
 CONTAINED = 0.8
+#: Names that a notice has if and only if its template has them.
+NAMES = "affero lesser library sharealike noncommercial noderivatives noderivs endorse"
+#: Numbers of versions, which a notice must have if its template has them.
+NUMBERS = "0 1 2 3 4 5 v1 v2 v3"
 
 _FOUND = "array<struct<license:string,containment:double,first_byte:bigint,end_byte:bigint>>"
 _ARROW = pa.list_(
     pa.struct([("license", pa.string()), ("containment", pa.float64()), ("first_byte", pa.int64()), ("end_byte", pa.int64())])
 )
-_FACTORS = np.random.Generator(np.random.PCG64(5)).integers(1, 1 << 63, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Bits of a shingle that a first, coarse look-up uses.
+_COARSE = 18
+
+
+def _words(text: str) -> np.ndarray:
+    return hash_words([text.encode()], ALPHANUMERIC).hashes
 
 
 class TemplateIndex:
-    """Shingles and MinHash values of templates, by their number of shingles."""
+    """Shingles of templates, by the number of words in a shingle."""
 
     def __init__(self, notices: Mapping[str, Iterable[str]]) -> None:
-        self.templates: dict[int, list[tuple[str, int, np.ndarray]]] = {}
+        self.names, self.numbers = _words(NAMES), _words(NUMBERS)
+        self.templates: list[tuple[str, int, np.ndarray, np.ndarray]] = []
+        shingles: dict[int, list[tuple[np.ndarray, int]]] = {}
         for name, texts in notices.items():
             for text in texts:
-                words = hash_words([text.encode()], ALPHANUMERIC).hashes
+                words = _words(text)
                 length = min(SHINGLE, len(words))
                 if length:
-                    shingles = np.unique(run_hashes(words, length))
-                    self.templates.setdefault(len(shingles), []).append((name, length, shingles))
+                    own = np.unique(run_hashes(words, length))
+                    shingles.setdefault(length, []).append((own, len(self.templates)))
+                    named, numbered = np.isin(self.names, words), self.numbers[np.isin(self.numbers, words)]
+                    self.templates.append((name, len(own), named, numbered))
+        self.shingles = {}
+        for length, parts in shingles.items():
+            keys = np.concatenate([own for own, _ in parts])
+            owners = np.repeat([k for _, k in parts], [len(own) for own, _ in parts])
+            order = np.argsort(keys, kind="stable")
+            coarse = np.zeros(1 << _COARSE, bool)
+            coarse[keys >> np.uint64(64 - _COARSE)] = True
+            self.shingles[length] = keys[order], owners[order], coarse
 
     def find(self, texts: list[bytes]) -> list[list[dict]]:
         """The notices in each text, in order of their place."""
         batch = hash_words(texts, ALPHANUMERIC)
-        found: list[list[dict]] = [[] for _ in texts]
-        for length in {t[1] for group in self.templates.values() for t in group}:
+        found: list[list[tuple[int, dict]]] = [[] for _ in texts]
+        for length, (keys, owners, coarse) in self.shingles.items():
             runs = run_hashes(batch.hashes, length)
             if not len(runs):
                 continue
-            chosen = {n: [t for t in group if t[1] == length] for n, group in self.templates.items()}
-            near = {(n, k): np.zeros(-(-len(runs) // n), bool) for n, group in chosen.items() for k in range(len(group))}
-            for factor in _FACTORS:
-                values = runs * factor
-                for n, group in chosen.items():
-                    if group:
-                        least = np.minimum.reduceat(values, np.arange(0, len(runs), n))
-                        least[:-1] = np.minimum(least[:-1], least[1:])
-                        for k, (_, _, shingles) in enumerate(group):
-                            near[n, k] |= least == (shingles * factor).min()
-            for (n, k), windows in near.items():
-                for window in np.flatnonzero(windows):
-                    self._verify(batch, runs, window * n, n, chosen[n][k], found)
-        return [sorted(f, key=lambda x: (x["first_byte"], x["license"])) for f in found]
-
-    def _verify(self, batch, runs: np.ndarray, start: int, n: int, template: tuple, found: list[list[dict]]) -> None:
-        """Add what lies around the window from ``start`` of the template, unless it was found before."""
-        name, length, shingles = template
-        before = max(0, start - n)
-        places = np.flatnonzero(np.isin(runs[before : start + 3 * n], shingles)) + before
-        owner = np.searchsorted(batch.first, places, "right") - 1
-        whole = places + length <= batch.first[owner + 1]
-        for text in np.unique(owner[whole]):
-            own = places[whole & (owner == text)]
-            part = len(np.unique(runs[own])) / n
-            first = int(batch.starts[own[0]] - batch.offsets[text])
-            end = int(batch.ends[own[-1] + length - 1] - batch.offsets[text])
-            if part < CONTAINED:
-                continue
-            for other in found[text]:
-                if other["license"] == name and other["first_byte"] < end and first < other["end_byte"]:
-                    other["first_byte"], other["end_byte"] = min(first, other["first_byte"]), max(end, other["end_byte"])
-                    other["containment"] = max(part, other["containment"])
-                    break
-            else:
-                found[text].append({"license": name, "containment": part, "first_byte": first, "end_byte": end})
+            near = np.flatnonzero(coarse[runs >> np.uint64(64 - _COARSE)])
+            low, high = np.searchsorted(keys, runs[near], "left"), np.searchsorted(keys, runs[near], "right")
+            n = high - low
+            places = np.repeat(near, n)
+            template = owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            text = np.searchsorted(batch.first, places, "right") - 1
+            whole = np.flatnonzero(places + length <= batch.first[text + 1])
+            order = whole[np.lexsort((places[whole], template[whole], text[whole]))]
+            places, template, text = places[order], template[order], text[order]
+            starts = np.flatnonzero((np.diff(template, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+            for a, b in pairwise([*starts, len(places)]):
+                name, size, named, numbered = self.templates[template[a]]
+                for first, last, common in _occurrences(places[a:b], runs, size):
+                    words = batch.hashes[first : last + length]
+                    if np.array_equal(np.isin(self.names, words), named) and np.isin(numbered, words).all():
+                        offset = batch.offsets[text[a]]
+                        start, end = int(batch.starts[first] - offset), int(batch.ends[last + length - 1] - offset)
+                        notice = {"license": name, "containment": common / size, "first_byte": start, "end_byte": end}
+                        found[text[a]].append((common + length - 1, notice))
+        return [_best(f) for f in found]
+
+
+def _occurrences(places: np.ndarray, runs: np.ndarray, size: int) -> Iterator[tuple[int, int, int]]:
+    """First and last place of each occurrence of a template, and how many of its ``size`` shingles it has."""
+    i = 0
+    while len(places) - i >= CONTAINED * size:
+        window = places[i : np.searchsorted(places, places[i] + 2 * size)]
+        _, new = np.unique(runs[window], return_index=True)
+        if len(new) >= CONTAINED * size:
+            window = window[: new.max() + 1]
+            # What comes again later in the window belongs to the later place.
+            _, last = np.unique(runs[window[::-1]], return_index=True)
+            yield window[len(window) - 1 - last.max()], window[-1], len(new)
+            i += len(window)
+        else:
+            i += 1
+
+
+def _best(found: list[tuple[int, dict]]) -> list[dict]:
+    """Of notices that overlap, the one with most words in common; those of one licence are joined."""
+    chosen: list[dict] = []
+    for _, notice in sorted(found, key=lambda f: (-f[0], -f[1]["containment"], f[1]["first_byte"], f[1]["license"])):
+        low = bisect_right(chosen, notice["first_byte"], key=lambda x: x["end_byte"])
+        high = bisect_left(chosen, notice["end_byte"], key=lambda x: x["first_byte"])
+        over = chosen[low:high]
+        if all(x["license"] == notice["license"] for x in over):
+            joined = [notice, *over]
+            first, end = min(x["first_byte"] for x in joined), max(x["end_byte"] for x in joined)
+            part = max(x["containment"] for x in joined)
+            chosen[low:high] = [notice | {"containment": part, "first_byte": first, "end_byte": end}]
+    return chosen
 
 
 def find_licenses(
@@ -100,8 +137,8 @@ def find_licenses(
     """Add ``name``: the licence notices of each text, with the part of the wording found and its place in bytes.
 
     Words are runs of digits, letters and non-ASCII characters, without regard
-    to case. Notices of one licence that overlap are one; a template of fewer
-    than five words must occur whole. A null or empty text has none. Other
+    to case. Notices never overlap; a template of fewer than five words must
+    occur whole. A null or empty text has none. Other
     columns and repeated rows stay as they are.
     """
     shared = documents.sparkSession.sparkContext.broadcast(TemplateIndex(notices))

@@ -14,3 +14,23 @@ def test_notices_whole_reworded_and_cut(spark, documents):
     assert (texts[0][first.first_byte : first.end_byte], first.containment) == (MIT, 1.0)
     assert 0.8 <= found[1].licenses[0].containment < 1
     assert find_licenses(documents([])).count() == 0
+
+
+def test_related_licences_are_told_apart(spark, documents):
+    header = (
+        "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    )
+    bsd2, bsd3 = NOTICES["BSD-2-Clause"][0], NOTICES["BSD-3-Clause"][0]
+    texts = {
+        header.format("program", ";", "General", ";", "2"): "GPL-2.0",
+        header.format("program", ":", "General", ",", "3"): "GPL-3.0",
+        header.format("program", ":", "Affero General", ",", "3"): "AGPL-3.0",
+        header.format("library", ";", "Lesser General", ";", "2.1"): "LGPL-2.1",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        bsd2: "BSD-2-Clause",
+        bsd3: "BSD-3-Clause",
+        bsd3.replace("copyright holder", "author"): "BSD-3-Clause",
+    }
+    found = find_licenses(documents(list(texts))).orderBy("doc_id").collect()
+    assert [[x.license for x in r.licenses] for r in found] == [[name] for name in texts.values()]
