@@ -1,8 +1,27 @@
 """Wording of common licence notices, by SPDX identifier.
 
-``LicenseRef-BSD`` is a BSD notice that fits several versions.
+``LicenseRef-BSD`` is a BSD notice that fits several versions, and
+``LicenseRef-All-Rights-Reserved`` one that grants nothing.
 """
 
+#: Names by which short notices call a licence.
+_NAMES = {
+    "MIT": ["MIT License", "MIT Licence", "Expat License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License", "Apache-2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "LicenseRef-BSD": ["BSD License", "BSD-style License"],
+    "0BSD": ["Zero-Clause BSD License", "BSD Zero Clause License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v2.0"],
+    "BSL-1.0": ["Boost Software License 1.0", "Boost Software License, Version 1.0"],
+    "Zlib": ["zlib License", "zlib/libpng License"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 License", "Creative Commons Zero", "Creative Commons CC0"],
+}
+_SHORT = ("under the {}", "under {}", "under a {}", "terms of the {}", "License: {}")
+
 _REDISTRIBUTION = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met"
@@ -57,6 +76,7 @@ NOTICES = {
         "form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
     ],
     "CC0-1.0": ["has waived all copyright and related or neighboring rights to", "Creative Commons Legal Code CC0 1.0 Universal"],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
 
 for _id, _kind, _version, _date in (
@@ -67,7 +87,7 @@ for _id, _kind, _version, _date in (
     ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
     ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
 ):
-    _name = f"GNU {_kind} Public License"
+    _name, _letters = f"GNU {_kind} Public License", _id.split("-")[0]
     NOTICES[_id] = [
         f"This work is licensed under the {_name}, version {_version}.",
         f"This program is free software: you can redistribute it and/or modify it under the terms of the {_name} as "
@@ -75,6 +95,8 @@ for _id, _kind, _version, _date in (
         f"under the terms of the {_name} version {_version} as published by the Free Software Foundation",
         f"{_name} Version {_version}, {_date}",
     ]
+    _NAMES[_id] = [f"{_name} version {_version}", f"{_name} v{_version}", f"{_name} {_version}"]
+    _NAMES[_id] += [f"{g}{_letters}{v}{_version}" for g in ("", "GNU ") for v in ("v", " v", " version ", " ", "-")]
 
 for _letters, _kind in (
     ("BY", "Attribution"),
@@ -88,4 +110,9 @@ for _letters, _kind in (
         _id = f"CC-{_letters}-{_version}"
         _name = f"Creative Commons {_kind} {_version}"
         NOTICES[_id] = [f"This work is licensed under a {_name} {_reach} License.", f"Licensed under CC {_letters} {_version}."]
-    
\ No newline at end of file
+        _NAMES[_id] = [_name, f"CC {_letters} {_version}"]
+
+for _id, _texts in NOTICES.items():
+    _texts += [short.format(name) for name in _NAMES.get(_id, ()) for short in _SHORT]
+    if not _id.startswith("LicenseRef-"):
+        _texts += [f"SPDX-License-Identifier: {_id}", f"License: {_id}"]

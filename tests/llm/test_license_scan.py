@@ -34,3 +34,18 @@ def test_related_licences_are_told_apart(spark, documents):
     }
     found = find_licenses(documents(list(texts))).orderBy("doc_id").collect()
     assert [[x.license for x in r.licenses] for r in found] == [[name] for name in texts.values()]
+
+
+def test_usual_short_wordings(spark, documents):
+    texts = {
+        "This project is licensed under the MIT License": ["MIT"],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "# SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "Available under the ISC license.": ["ISC"],
+        "Shared under CC BY-NC-SA 3.0, see below": ["CC-BY-NC-SA-3.0"],
+        "(c) Some Body. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "They met under the bridge. All rights were reserved.": [],
+    }
+    found = find_licenses(documents(list(texts))).orderBy("doc_id").collect()
+    assert [[x.license for x in r.licenses] for r in found] == list(texts.values())
