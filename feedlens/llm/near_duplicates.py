@@ -187,12 +187,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each group of near-duplicates, with its columns unchanged.
 
-    Of repeated rows one stays. Rows without id stay too, each text once.
+    Ids may be repeated or null: a document is known by its id and text. Of
+    repeated rows one stays, and a row without id only if no near copy has one.
     """
-    groups = near_duplicate_groups(documents, id_column, text_column, **options)
-    name = free_name(documents, "kept_id")
-    kept = groups.filter("kept").select(F.col("doc_id").alias(name)).distinct()
-    chosen = documents.join(kept, F.col(id_column).eqNullSafe(F.col(name)), "left_semi")
+    own, text = F.col(id_column), F.col(text_column)
+    # Ordered so that rows with an id come first, then by id.
+    key = F.struct(own.isNull().alias("unnamed"), own.alias("id"), F.xxhash64(text).alias("text"))
+    keyed = documents.select(key.alias("key"), text.alias("text"))
+    name = free_name(documents, "kept_key")
+    kept = near_duplicate_groups(keyed, "key", "text", **options).filter("kept").select(F.col("doc_id").alias(name))
+    chosen = documents.join(kept.distinct(), key.eqNullSafe(F.col(name)), "left_semi")
     return chosen.dropDuplicates([id_column, text_column])
 
 

@@ -46,6 +46,15 @@ def test_one_document_of_each_group_stays(spark, documents):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_with_repeated_or_null_ids_go(spark):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(50)) for letter in "abc")
+    rows = [(1, a), (2, b), (2, a + " more"), (3, c), (3, c + " more"), (None, "alone"), (None, b + " more"), (None, None)]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(left) == 5
+    assert {(r.doc_id, r.text) for r in left} >= {(1, a), (2, b), (None, "alone"), (None, None)}
+    assert [r.text in (c, c + " more") for r in left if r.doc_id == 3] == [True]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 150)]
