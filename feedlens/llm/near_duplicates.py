@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -90,13 +91,17 @@ def _node(shingles: np.ndarray) -> int | None:
 
 
 def _full_sets(words: int):
-    @F.arrow_udf("struct<node:bigint,shingles:array<bigint>>")
-    def full_set(texts: pa.Array) -> pa.Array:
-        sets = [s for part in text_slices(texts) for s in shingle_sets(hash_words(part, SPACED), words)]
-        kind = pa.struct([("node", pa.int64()), ("shingles", pa.list_(pa.int64()))])
-        return pa.array([{"node": _node(s), "shingles": s.view(np.int64)} for s in sets], kind)
+    """For mapInArrow: node and shingles of each text, some at a time."""
 
-    return full_set
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                sets = list(shingle_sets(hash_words(part, SPACED), words))
+                nodes = pa.array(map(_node, sets), pa.int64())
+                shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([nodes, shingles], ["node", "shingles"])
+
+    return full_sets
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -152,9 +157,10 @@ def near_duplicate_groups(
     chosen = families.join(keys.select("node", "doc_id", "size"), "node")
     blocks = chosen.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     chosen = materialize(chosen.join(blocks, "component"), "families")
-    ids = chosen.select(F.col("doc_id").alias("id")).distinct()
-    texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    full = texts.select(_full_sets(words)("text").alias("s")).select("s.*")
+    # Hashes of ids suffice: a text too many belongs to no family below. Stored, so only these texts are cut into sets.
+    ids = chosen.select(F.xxhash64("doc_id").alias("id")).distinct()
+    texts = docs.join(ids, F.xxhash64("doc_id") == F.col("id"), "left_semi").select("text")
+    full = materialize(texts, "family-texts").mapInArrow(_full_sets(words), "node bigint, shingles array<bigint>")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("block"))
