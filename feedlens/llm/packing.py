@@ -258,9 +258,10 @@ def pack_documents(
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """The sequences of ``pack_documents(..., with_ids=True)`` as ``sequence_id`` and ``ids``."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))  # never more tokens than a sequence holds
-    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
+    """The sequences of ``pack_documents(..., with_ids=True)``: ``sequence_id``, the ``doc_ids`` of its pieces in order, and ``ids``."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))  # never more tokens than a sequence holds
+    joined = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+    return joined.select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.flatten("parts.ids").alias("ids"))
 
 
 def packing_report(spark, root: str) -> DataFrame:

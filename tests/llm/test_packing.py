@@ -37,8 +37,12 @@ def test_ids_and_places(spark, documents):
         own = sorted((r.offset, r.length) for r in rows if r.sequence_id == sequence)
         assert [o for o, _ in own] == [sum(n for _, n in own[:k]) for k in range(len(own))]
         assert sum(n for _, n in own) <= 2048
-    joined = join_sequences(packed).agg(F.sum(F.size("ids"))).first()[0]
-    assert joined == sum(r.length for r in rows)
+    joined = join_sequences(packed)
+    assert joined.agg(F.sum(F.size("ids"))).first()[0] == sum(r.length for r in rows)
+    for sequence in joined.collect():
+        own = sorted((r for r in rows if r.sequence_id == sequence.sequence_id), key=lambda r: r.offset)
+        assert sequence.doc_ids == [r.doc_id for r in own]
+        assert sequence.ids == [i for r in own for i in r.ids]
     assert pack_documents(documents([]), TOKENIZER).count() == 0
 
 
