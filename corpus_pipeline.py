@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.decontamination import drop_contaminated
 from feedlens.llm.near_duplicates import drop_near_duplicates
-from feedlens.llm.packing import pack_documents
+from feedlens.llm.packing import join_sequences, pack_documents
 from feedlens.llm.quality import keep_good
 from feedlens.llm.secrets import redact_secrets
 from feedlens.session import materialize
@@ -37,12 +37,16 @@ def decontaminate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace secrets in the texts."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    redacted = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place the documents in sequences of equal length."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Sequences of token ids to train on, each with the ids of its documents."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return join_sequences(pack_documents(docs, tokenizer, with_ids=True))
 
 
 STAGES = [
