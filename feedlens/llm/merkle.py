@@ -146,6 +146,7 @@ def merkle_manifest(
         row_digest([F.col(c) for c in columns]).alias("digest"),
         F.struct(F.lit(0), *keep).alias("kept"),
     )
+    leaves = materialize(leaves, "digests")  # sorting reads its rows twice, which should not be whole texts
     leaves = materialize(_in_order(leaves, "group", ["id", "digest"]).drop("group"), "placed-leaves")
     levels, subroots = _grow(leaves, arity)
 
