@@ -6,6 +6,8 @@ code generation; none calls back into Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,14 +53,28 @@ def lenient_timestamp(text: Column) -> Column:
     return F.when(text.rlike(shape), text.try_cast("timestamp"))
 
 
-def json_keys(text: Column) -> Column:
-    """Top-level keys of a text that is exactly one JSON object; NULL for anything else.
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, by the strict rules of JSON; NULL for NULL.
 
-    Spark's JSON functions stop after the first value. The text is therefore
-    read as the first element of an array with a known second one, which is
-    only found there if nothing else follows the object.
+    Spark's JSON functions accept single quotes and raw control characters,
+    and all of its parsers stop after the first value. The text is therefore
+    parsed strictly as the first element of an array with a known second one,
+    which is only found there if nothing else follows the object. If keys are
+    repeated, the last one counts (see ``session.prepare``).
     """
     end = "end of the object"
-    pair = F.concat(F.lit("["), text, F.lit(f',"{end}"]'))
-    alone = (F.json_array_length(pair) == 2) & (F.get_json_object(pair, "$[1]") == end)
-    return F.when(alone, F.json_object_keys(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{end}"]')))
+    alone = F.coalesce(F.try_variant_get(pair, "$[1]", "string") == end, F.lit(False))
+    return F.when(text.isNotNull(), text.rlike(r"^[ \t\r\n]*\{") & alone)
+
+
+def json_keys(text: Column, known: Sequence[str] = ()) -> Column:
+    """Top-level keys outside ``known`` of a text that is exactly one JSON object; NULL for anything else.
+
+    With ``known`` keys, a text that has no others is NULL too, so that only the rest is parsed strictly.
+    """
+    keys = F.json_object_keys(text)
+    if not known:
+        return F.when(is_json_object(text), keys)
+    others = F.array_except(keys, F.array(*[F.lit(k) for k in known]))
+    return F.when(F.size(others) > 0, F.when(is_json_object(text), others))

@@ -29,7 +29,7 @@ from feedlens.plans.merges import (
     upsert_sources as merge_sources,
 )
 from feedlens.plans.storage import RECORDS_VERSION, Warehouse
-from feedlens.schemas import BATCH_KEY, DEFAULT_AS_OF, INCIDENT_COLUMNS, RECORD_INPUT_COLUMNS
+from feedlens.schemas import BATCH_KEY, DEFAULT_AS_OF, INCIDENT_COLUMNS, RECORD_INPUT_COLUMNS, RECORD_TABLE_SCHEMA
 from feedlens.session import materialize, prepare
 from feedlens.sources.deliveries import current_batches
 from feedlens.sources.lines import coerce_lines, line_failures, parse_lines
@@ -106,11 +106,13 @@ def store_batches(
     """
     spark = t.spark
     sources = _existing(wh, "sources", t.feed_sources)
-    # Per-delivery counters are small (one row per batch) and feed four writes:
-    # measure the records once and keep the result.
-    counted = materialize(batches_with_counters(batches, record_counters(records)), "run-batches")
+    # Records are read once, to store them; no table refers to them yet. What was stored is then measured.
+    stored = wh.append_records(records)
+    version = F.lit(stored).alias(RECORDS_VERSION)
+    # Per-delivery counters are small (one row per batch) and feed four writes.
+    counters = record_counters(wh.of_write("records", RECORD_TABLE_SCHEMA, stored))
+    counted = materialize(batches_with_counters(batches, counters), "run-batches")
 
-    version = F.lit(wh.append_records(records)).alias(RECORDS_VERSION)
     jobs_in = job_rows(counted)
     upsert_by_batch(wh, "jobs", jobs_in)
     upsert_by_batch(wh, "batches", batch_rows(counted, as_of).select("*", version))
@@ -120,7 +122,7 @@ def store_batches(
     upsert_by_batch(wh, "metrics", metrics_in)
     run_metrics = wh.read("metrics").join(counted.select(*BATCH_KEY), BATCH_KEY, "left_semi")
 
-    raised = build_incidents(run_metrics, sources, thresholds)
+    raised = materialize(build_incidents(run_metrics, sources, thresholds), "raised-incidents")
     merge_incidents_by_date(wh, t.incident_state.select(*INCIDENT_COLUMNS), raised, as_of)
 
     tagged = run_metrics.select(F.lit("m").alias("kind"), F.col("total_records")).unionByName(
@@ -289,7 +291,8 @@ def upsert_incidents(spark: SparkSession, root: str, warehouse: str | None = Non
     """Merge incidents raised on every current batch into the stored incidents."""
     t = FeedTables(prepare(spark), root)
     wh = _warehouse(spark, warehouse)
-    raised = build_incidents(metrics_of(t, as_of), t.feed_sources)
+    # Stored, so that the key check and the merge do not measure all records again.
+    raised = materialize(build_incidents(metrics_of(t, as_of), t.feed_sources), "raised-incidents")
     reject_repeated_keys(raised, INCIDENT_KEY, "incoming incidents")
     merge_incidents_by_date(wh, t.incident_state.select(*INCIDENT_COLUMNS), raised, as_of)
     return wh.read("incidents")

@@ -1,7 +1,7 @@
 """Session settings the jobs rely on.
 
 Jobs receive a session they did not build. They set only what changes results
-(the UTC clock) and otherwise leave the cluster's configuration alone.
+(the UTC clock, how JSON is read) and otherwise leave the cluster's configuration alone.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ _CREATED: list[tuple[object, object]] = []
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session clock to UTC: all feed timestamps are UTC without zone."""
+    """Pin what changes results: the UTC clock of all feed timestamps, and that the last of repeated JSON keys counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

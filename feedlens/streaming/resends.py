@@ -42,12 +42,12 @@ def judge_arrivals(wh: Warehouse, manifests: DataFrame, arrived: DataFrame) -> N
     parsed = parse_lines(first.join(complete, "batch_id", "left_semi"))
 
     failures_version = wh.append("resend_failures", line_failures(parsed))
-    failures = wh.appended("resend_failures", FAILURES).where(F.col("v") == failures_version)
+    failures = wh.of_write("resend_failures", FAILURES, failures_version)
     rejected = failures.select("batch_id").distinct().withColumn("rejected", F.lit(True))
 
     accepted = complete.join(rejected, "batch_id", "left_anti")
     records_version = wh.append_records(coerce_lines(parsed).join(accepted, "batch_id").select(*RECORD_INPUT_COLUMNS))
-    records = wh.appended("records", RECORD_TABLE_SCHEMA).where(F.col("v") == records_version)
+    records = wh.of_write("records", RECORD_TABLE_SCHEMA, records_version)
     stored = records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("stored_records"))
 
     outcomes = progress.join(rejected, "batch_id", "left").join(stored, "batch_id", "left")

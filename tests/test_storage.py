@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -250,3 +251,46 @@ def test_all_failures_of_a_rejected_run_are_reported(spark, scratch):
     with pytest.raises(monitor.ValidationError):
         monitor.run_monitor(spark, root, wh)
     assert [(r.batch_id, r.check) for r in wh.read("record_failures").collect()] == [(10, "null_payload")]
+
+
+def test_a_table_is_read_from_few_folders_after_many_writes(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    for i in range(35):
+        assert wh.append("findings", spark.createDataFrame([(i % 3, i)], "key int, value int").coalesce(1)) > i
+    rows = wh.appended("findings", "key int, value int")
+    assert sorted(r.value for r in rows.collect()) == list(range(35))
+    assert {r.key: r.value for r in wh.newest("findings", "key int, value int", "key").collect()} == {0: 33, 1: 34, 2: 32}
+    folders = {f.rsplit("/", 2)[-2] for f in rows.inputFiles()}
+    assert len(folders) == 8  # three merged ones and five of one write each
+    assert len(wh.unused_folders()) == 30 and not folders & {f.rsplit("/", 1)[-1] for f in wh.unused_folders()}
+    for number, value in [(r.v, r.value) for r in rows.collect()][::7]:
+        assert [r.value for r in wh.of_write("findings", "key int, value int", number).collect()] == [value]
+
+
+def test_the_newest_log_is_found_without_its_hint(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    for i in range(3):
+        wh.write("marts", spark.range(i))
+    hint = os.path.join(wh.root, "_log", "marts", "recent")
+    for text in ("1", "", "half a num"):
+        wh._write_file(hint, text)
+        assert wh.read("marts").count() == 2
+
+
+def test_compaction_leaves_only_current_records(spark, scratch):
+    root = _tiny_root(scratch, drops=[])
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    for _ in range(2):
+        monitor.run_monitor(spark, root, wh)
+    expected = _snapshot(wh)
+    assert wh.all_record_rows().count() == 2 * len(expected["records"])
+    wh.compact_records()
+    assert _snapshot(wh) == expected and wh.all_record_rows().count() == len(expected["records"])
+    unused = wh.unused_folders()
+    assert {f.split("/")[-2] for f in unused} >= {"records", "metrics"}
+    for path in unused:  # made by this test
+        assert path.startswith(wh.root)
+        shutil.rmtree(path)
+    assert _snapshot(wh) == expected and wh.unused_folders() == []
+    monitor.run_monitor(spark, root, wh)
+    assert _snapshot(wh) == expected

@@ -9,6 +9,7 @@ from feedlens.operators import validation
 from feedlens.plans import audits
 from feedlens.plans.storage import Warehouse
 from feedlens.schemas import EXPECTED_SIGNATURE
+from feedlens.session import prepare
 from feedlens.sources.lines import coerce_lines, line_failures, parse_lines
 
 from tables import write_root
@@ -130,17 +131,21 @@ def test_lines_hold_exactly_one_object_plain_numbers_and_utc(spark):
         (good + good, "not_json"),
         (good + "] x", "not_json"),
         (good + "," + good, "not_json"),
+        (good[:-1] + ",}", "not_json"),
+        ("{'external_record_id':'a','payload':{}}", "not_json"),
+        (good.replace("r1", "r\t1"), "not_json"),  # a raw tab inside a string
         *[(_line(amount=a), "uncastable") for a in ("12d", "1.5f", "0x1p3", "Infinity", 1e12)],
         (_line(event_ts="2026-06-05T15:55:41+05:30"), "uncastable"),
     ]
-    accepted = [good + "  ", " " + good, _line(amount="-1.5e2"), _line(amount="NaN"), _line(event_ts="2026-06-05T15:55:41Z")]
+    accepted = [good.replace("{", '{"amount": "x", ', 1), good + "  ", " " + good, _line(amount="-1.5e2"), _line(amount="NaN"), _line(event_ts="2026-06-05T15:55:41Z")]
     lines = [(1, i, text) for i, text in enumerate([text for text, _ in rejected] + accepted)]
+    prepare(spark)
     found = line_failures(parse_lines(spark.createDataFrame(lines, DROPS))).collect()
     assert sorted((r.line_no, r.check) for r in found) == [(i, check) for i, (_, check) in enumerate(rejected)]
 
 
 def test_payloads_that_are_not_one_object_have_no_keys(spark):
-    records = spark.createDataFrame([(1, '{"z":1} junk'), (1, '{"y":1}'), (1, "[1]"), (1, None)], "batch_id long, payload string")
+    records = spark.createDataFrame([(1, '{"z":1} junk'), (1, '{"y":1}'), (1, "[1]"), (1, "{'x':1}"), (1, None)], "batch_id long, payload string")
     assert [r.payload_key for r in validation.unexpected_payload_keys(records).collect()] == ["y"]
 
 
