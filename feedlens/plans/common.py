@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +34,36 @@ def parquet_records(t: FeedTables) -> DataFrame:
     return t.batch_records.select(*RECORD_INPUT_COLUMNS)
 
 
+#: Ranges of delivery ids that a scan is limited to.
+ID_RANGES = 64
+
+
+def id_ranges(batches: DataFrame) -> list[tuple[int, int]]:
+    """At most ``ID_RANGES`` ranges that cover the ids of some deliveries and leave out wide gaps between them."""
+    low, high, n = batches.agg(F.min("batch_id"), F.max("batch_id"), F.count_distinct("batch_id")).first()
+    if not n:
+        return []
+    width = (high - low) // ID_RANGES + 1
+    if high - low < 2 * n or width == 1:
+        return [(low, high)]
+    part = F.floor((F.col("batch_id") - low) / width)
+    parts = batches.where("batch_id IS NOT NULL").groupBy(part).agg(F.min("batch_id").alias("low"), F.max("batch_id").alias("high"))
+    ranges: list[tuple[int, int]] = []
+    for first, last in sorted((r["low"], r["high"]) for r in parts.collect()):
+        if ranges and first - ranges[-1][1] < width // 2:
+            first = ranges.pop()[0]
+        ranges.append((first, last))
+    return ranges
+
+
 def records_of(records: DataFrame, batches: DataFrame) -> DataFrame:
     """The records of some deliveries, whatever dates the records carry.
 
-    The range of the deliveries' ids goes to the scan as a filter, so Parquet
-    statistics skip what lies outside.
+    Ranges of the deliveries' ids go to the scan as a filter, so Parquet
+    statistics skip what lies outside of them.
     """
-    low, high = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
-    near = records.where(F.col("batch_id").between(F.lit(low), F.lit(high)))
+    within = [F.col("batch_id").between(F.lit(low), F.lit(high)) for low, high in id_ranges(batches)]
+    near = records.where(reduce(or_, within, F.lit(False)) if len(within) != 1 else within[0])
     return near.join(batches.select("batch_id"), "batch_id", "left_semi")
 
 

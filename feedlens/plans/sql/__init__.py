@@ -12,6 +12,7 @@ DERIVED = {
     "measures": "batch_measures",
     "metrics": "calculate_metrics",
     "incidents_raised": "build_incidents",
+    "thresholds_rated": "classify_thresholds",
     "line_failures": "validate_records",
     "coerced_lines": "coerce_records",
     "redeliveries": "redelivery_outcomes",

@@ -211,7 +211,12 @@ class Warehouse:
         """What this warehouse holds, under the names by which reports know the tables."""
         names = {"sources": "feed_sources", "incidents": "incident_state"}
         tables = ("sources", "incidents", "metrics", "batches", "jobs")
-        return {names.get(table, table): self.read(table) for table in tables if self.has(table)}
+        stored = {names.get(table, table): self.read(table) for table in tables if self.has(table)}
+        if "batches" in stored and self.has("records"):
+            stored["records"] = self.records()
+        if self.has("redelivery_failures"):
+            stored["redelivery_failures"] = self.read("redelivery_failures")
+        return stored
 
     # ---- appended tables -------------------------------------------------------
 

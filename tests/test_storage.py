@@ -7,7 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.plans import monitor
+from feedlens.plans import monitor, upkeep
 from feedlens.plans.merges import merge_incidents, replace_by_key, reject_repeated_keys, upsert_sources
 from feedlens.plans.storage import Warehouse
 from feedlens.sources.tables import FeedTables
@@ -294,3 +294,61 @@ def test_compaction_leaves_only_current_records(spark, scratch):
     assert _snapshot(wh) == expected and wh.unused_folders() == []
     monitor.run_monitor(spark, root, wh)
     assert _snapshot(wh) == expected
+
+
+def test_audit_finds_lost_records(spark, scratch):
+    root = _tiny_root(scratch, drops=[(21, 1, line("y")), (21, 2, line("y"))])
+    wh, t = Warehouse(spark, os.path.join(scratch, "wh")), FeedTables(spark, root)
+    monitor.load_current_batches(spark, t, wh)
+    monitor.apply_redeliveries(t, wh)
+
+    def audit():
+        rows = upkeep.warehouse_audit(spark, root, wh).collect()
+        return {(r.source_name, r.batch_date): (r.row_count, r.inserted_records, r.stored_records, r.consistent) for r in rows}
+
+    clean = {("alpha", D): (0, 0, 0, True), ("alpha", D2): (0, 0, 0, True), ("beta", D): (2, 2, 2, True)}
+    assert audit() == clean
+    wh.compact_records(expired=spark.createDataFrame([(21,)], "batch_id long"))
+    assert audit() == clean | {("beta", D): (2, 2, 0, False)}
+
+
+def test_retention_keeps_recent_and_investigated_records(spark, scratch):
+    old = dt.datetime(2026, 5, 1)
+    days = [dt.date(2026, 5, d) for d in (1, 2, 3, 20)]
+    found = lambda i, day, status: (f"i{i}", 1, day, "null_rate", 0.5, 0.1, "critical", status, "t", "d", old, None)
+    root = write_root(
+        os.path.join(scratch, "tables"),
+        sources=[(1, "alpha", 2, True)],
+        manifests=[(i, 1, day, dt.datetime(2026, 6, 1), "success", "parquet") for i, day in enumerate(days)],
+        records=[(i, 1, day, "same", old, "{}") for i, day in enumerate(days) for _ in range(2)],
+        incidents=[found(0, days[0], "resolved"), found(1, days[1], "acknowledged"), found(2, days[2], "Open")],
+    )
+    rows = upkeep.apply_retention(spark, root, as_of_date=dt.date(2026, 7, 10), keep_days=60).orderBy("batch_date").collect()
+    assert [(r.state, r.records_before, r.records_after) for r in rows] == [
+        ("expired", 2, 0), ("investigated", 2, 2), ("expired", 2, 0), ("recent", 2, 2)
+    ]
+    # In a warehouse that keeps its own incidents, a second run removes nothing more.
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    monitor.run_monitor(spark, root, wh)
+    first = upkeep.apply_retention(spark, root, wh).collect()
+    again = upkeep.apply_retention(spark, root, wh).collect()
+    assert sorted(r.records_after for r in first) == sorted(r.records_before for r in again) == sorted(r.records_after for r in again)
+
+
+def test_each_change_of_an_incident_is_alerted_once(spark, scratch):
+    root = _tiny_root(scratch, drops=[])
+    wh, t = Warehouse(spark, os.path.join(scratch, "wh")), FeedTables(spark, root)
+    monitor.run_monitor(spark, root, wh)
+    opened = upkeep.queue_alerts(t, wh).collect()
+    assert opened and {r.reason for r in opened} == {"opened"} and len(opened) == wh.read("incidents").count()
+    assert upkeep.queue_alerts(t, wh).count() == 0
+
+    def change(**values):
+        wh.write_dates("incidents", wh.read("incidents").withColumns({k: F.lit(v) for k, v in values.items()}))
+        return {r.reason for r in upkeep.queue_alerts(t, wh).collect()}
+
+    assert change(status="resolved", severity="warning") == set()
+    assert change(status="open") == {"reopened"}
+    assert change(status="acknowledged", severity="critical") == {"escalated"}
+    assert change(severity="warning") == set()
+    assert wh.appended("alerts", upkeep.ALERTS).where("reason = 'opened'").count() == len(opened)
