@@ -18,7 +18,7 @@ from feedlens.operators import analysis, incidents, marts
 from feedlens.operators.incidents import Thresholds
 from feedlens.plans.common import measured_batches, metrics_of, newest_batches, parquet_batches
 from feedlens.plans.storage import Warehouse
-from feedlens.schemas import DEFAULT_AS_OF
+from feedlens.schemas import BATCH_KEY, DEFAULT_AS_OF
 from feedlens.session import prepare
 from feedlens.sources.deliveries import current_batches
 from feedlens.sources.lines import non_blank
@@ -246,9 +246,19 @@ def open_incident_count(spark: SparkSession, root: str, warehouse: str | None =
     return analysis.open_incident_count(_tables(spark, root, warehouse).incident_state)
 
 
-def batch_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Current delivery of every batch key, any format, with drift, row count and job outcome."""
-    t = _tables(spark, root)
+def batch_audit(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Current delivery of every batch key, any format, with drift, row count and job outcome.
+
+    With a ``warehouse``, the batches that it holds, with the counts and outcomes noted there.
+    """
+    t = _tables(spark, root, warehouse)
+    if warehouse:
+        wh = Warehouse(spark, warehouse)
+        jobs = wh.read("jobs").select(*BATCH_KEY, F.col("status").alias("job_status"), "error_message")
+        stored = wh.read("batches")
+        return analysis.batch_audit(
+            stored.drop("row_count").join(jobs, BATCH_KEY, "left"), stored.select("batch_id", "row_count"), t.feed_sources
+        )
     deliveries = current_batches(t.batch_manifests, None)
     parquet_rows = t.batch_records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("parquet_rows"))
     line_rows = (
@@ -293,7 +303,7 @@ def sql_query(
 ) -> DataFrame:
     """Run an analyst's SQL with named parameters (``:name``) over the tables and marts.
 
-    With a ``warehouse``, its ``metrics``, ``batches`` and ``jobs`` are tables too.
+    With a ``warehouse``, its ``metrics``, ``batches``, ``jobs``, current ``records`` and ``redelivery_failures`` are tables too.
     """
     register_views(spark, root, warehouse)
     if args is None and query is DEFAULT_ANALYST_SQL:

@@ -1,13 +1,18 @@
 """Ordered reports: distributed positions, tie-breaking, priority order and display rounding."""
 
 import datetime as dt
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedlens.functions.ranking import with_position
 from feedlens.operators import analysis
-from feedlens.plans import reports
+from feedlens.plans import monitor, reports
+from feedlens.plans.common import id_ranges, records_of
+
+from tables import write_root
 
 
 def test_positions_follow_a_total_order_across_partitions(spark):
@@ -111,3 +116,78 @@ def test_ad_hoc_sql_binds_named_parameters(spark, sf001):
     counts = reports.sql_query(spark, sf001, "SELECT count(*) AS n FROM batch_records WHERE batch_date >= :day",
                                {"day": dt.date(2026, 5, 1)}).first()
     assert counts.n == spark.read.parquet(f"{sf001}/batch_records.parquet").where("batch_date >= '2026-05-01'").count()
+
+
+@pytest.fixture()
+def small_root(scratch):
+    """Source alpha has a batch before the default window, one in it and one after its last day; beta only an old one."""
+    at = dt.datetime(2026, 5, 1, 10)
+    days = [(1, 1, dt.date(2026, 5, 1)), (2, 1, dt.date(2026, 5, 20)), (3, 2, dt.date(2026, 5, 2)), (4, 1, dt.date(2026, 7, 11))]
+    return write_root(
+        os.path.join(scratch, "tables"),
+        sources=[(1, "alpha", 2, True), (2, "beta", 1, False)],
+        manifests=[(*key, dt.datetime(2026, 7, 12), "success", "parquet") for key in days],
+        records=[
+            (1, 1, days[0][2], "a", at, "{}"),
+            (1, 1, days[0][2], None, at, "{}"),
+            (2, 1, days[1][2], "a", at, "{}"),
+            (2, 1, days[1][2], "a", at, "{}"),
+            (3, 2, days[2][2], "b", at, "{}"),
+            (4, 1, days[3][2], None, None, "{}"),
+        ],
+    )
+
+
+def test_latest_snapshot_takes_the_newest_row_of_the_window(spark, small_root):
+    (row,) = reports.latest_snapshot(spark, small_root).collect()
+    assert (row.source_name, row.metric_date, row.total_records) == ("alpha", dt.date(2026, 7, 11), 1)
+    assert (row.completeness_rate, row.null_rate, row.duplicate_rate, row.record_count_delta) == (0.3333, 0.4, 0.0, -0.5)
+    assert (row.freshness_lag_minutes, row.schema_drift_flag, row.failed_jobs_count) == (99999.0, False, 0)
+    wide = reports.latest_snapshot(spark, small_root, as_of_date=dt.date(2026, 5, 2), days=0).collect()
+    assert {r.source_name: r.metric_date.isoformat() for r in wide} == {"alpha": "2026-07-11", "beta": "2026-05-02"}
+
+
+def test_metric_trend_of_one_source(spark, small_root):
+    def values(**options):
+        rows = reports.metric_trend(spark, small_root, **options).collect()
+        return sorted((r.metric_date.isoformat(), r.value) for r in rows)
+
+    assert values() == [("2026-05-20", 1.0), ("2026-07-11", 0.3333)]
+    assert values(metric="duplicate_rate") == [("2026-05-20", 0.5), ("2026-07-11", 0.0)]
+    assert values(metric="failed_jobs_count", source_name="beta", days=90) == [("2026-05-02", 0.0)]
+    assert values(source_name="Beta", days=90) == []
+    with pytest.raises(ValueError, match="metric"):
+        values(metric="total_records")
+
+
+def test_metric_series_has_every_batch_at_midnight(spark, small_root):
+    rows = reports.metric_series(spark, small_root).collect()
+    assert sorted((r.time, r.metric, r.value) for r in rows) == [
+        (dt.datetime(2026, 5, 1), "alpha", 0.8333),
+        (dt.datetime(2026, 5, 2), "beta", 1.0),
+        (dt.datetime(2026, 5, 20), "alpha", 1.0),
+        (dt.datetime(2026, 7, 11), "alpha", 0.3333),
+    ]
+    assert {r.value for r in reports.metric_series(spark, small_root, "duplicate_rate").collect()} == {0.0, 0.5}
+
+
+def test_stored_records_and_batches_can_be_queried(spark, small_root, scratch):
+    warehouse = os.path.join(scratch, "wh")
+    monitor.run_monitor(spark, small_root, warehouse, start_date=dt.date(2026, 5, 1), days=90)
+    query = "SELECT b.row_count, count(r.batch_id) AS n FROM batches b LEFT JOIN records r USING (batch_id) GROUP BY ALL ORDER BY n"
+    assert [tuple(r) for r in reports.sql_query(spark, small_root, query, warehouse=warehouse).collect()] == [(1, 1), (2, 4)]
+    audit = reports.batch_audit(spark, small_root, warehouse).orderBy("position").collect()
+    assert [(r.batch_date.isoformat(), r.row_count, r.job_status) for r in audit] == [
+        ("2026-07-11", 1, "success"), ("2026-05-20", 2, "success"), ("2026-05-01", 2, "success")
+    ]
+
+
+def test_record_scans_skip_ids_between_the_chosen_ones(spark, small_root):
+    chosen = spark.createDataFrame([(i,) for i in (1, 2, 500, 501, 10_000)], "batch_id long")
+    assert id_ranges(chosen) == [(1, 2), (500, 501), (10_000, 10_000)]
+    assert id_ranges(chosen.where("batch_id < 3")) == [(1, 2)] and id_ranges(chosen.limit(0)) == []
+    records = spark.read.parquet(f"{small_root}/batch_records.parquet")
+    found = records_of(records, chosen)
+    assert "PushedFilters: [Or(" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.batch_id for r in found.collect()) == [1, 1, 2, 2]
+    assert records_of(records, chosen.limit(0)).count() == 0
