@@ -30,7 +30,8 @@ REVISIT_BYTES = 1000
 SPLIT_BYTES = 8 << 20
 #: Tasks that read archives; more splits than this share tasks.
 MAX_READERS = 50_000
-_CHUNK = 1 << 20
+#: Bytes of an archive that are read at a time, decoded at a time, and enough to tell a record.
+_CHUNK, _PIECE, _HEAD = 1 << 20, 1 << 14, 1 << 9
 _MEMBER = b"\x1f\x8b\x08"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
@@ -117,52 +118,68 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return materialize(typed.mapInArrow(write, "path string, size bigint"), "archives")
 
 
-def _inflate(file, start: int, size: int, only_head: bool = False) -> tuple[bytes, int]:
-    """What the gzip member at ``start`` holds, and where it ends. The head alone ends with an empty line."""
+class Buffered:
+    """A file that is read forwards, ``_CHUNK`` bytes at a time, so neighbouring records share a read."""
+
+    def __init__(self, file, size: int) -> None:
+        self.file, self.size, self.start, self.data = file, size, 0, b""
+
+    def load(self, place: int, least: int) -> int:
+        """Hold at least ``least`` bytes from ``place`` on (or all up to the end); returns where they are in ``data``."""
+        least = min(least, self.size - place)
+        if not (self.start <= place and place + least <= self.start + len(self.data)):
+            self.start, self.data = place, self.file.read_at(min(_CHUNK, max(self.size - place, 0)), place)
+        return place - self.start
+
+
+def _inflate(file: Buffered, start: int) -> tuple[bytes, int]:
+    """What the gzip member at ``start`` holds, and where it ends."""
     inflate, parts, at = zlib.decompressobj(31), [], start
     while not inflate.eof:
-        chunk = file.read_at(min(4096 if only_head else _CHUNK, size - at), at)
-        if not chunk:
+        place = file.load(at, 1)
+        piece = file.data[place : place + _PIECE]
+        if not piece:
             raise zlib.error("the archive ends within a record")
-        at += len(chunk)
-        parts.append(inflate.decompress(chunk))
-        if only_head:
-            break
+        at += len(piece)
+        parts.append(inflate.decompress(piece))
     return b"".join(parts), at - len(inflate.unused_data)
 
 
-def _is_record(file, start: int, size: int) -> bool:
+def _is_record(file: Buffered, start: int) -> bool:
+    place = file.load(start, _HEAD)
     try:
-        return _inflate(file, start, size, only_head=True)[0].startswith(b"WARC/")
+        return zlib.decompressobj(31).decompress(file.data[place : place + _HEAD], 5) == b"WARC/"
     except zlib.error:
         return False
 
 
-def _next_record(file, start: int, end: int, size: int) -> int | None:
+def _next_record(file: Buffered, start: int, end: int) -> int | None:
     """The first place from ``start`` to before ``end`` where a record starts."""
     while start < end:
-        chunk = file.read_at(min(_CHUNK, end - start) + len(_MEMBER) - 1, start)
-        place = chunk.find(_MEMBER)
-        while place >= 0:
-            if _is_record(file, start + place, size):
-                return start + place
-            place = chunk.find(_MEMBER, place + 1)
-        start += _CHUNK
+        place = file.load(start, len(_MEMBER))
+        found = file.data.find(_MEMBER, place, place + end - start + len(_MEMBER) - 1)
+        if found < 0:  # the first bytes of a member may lie on the border
+            start = max(start + 1, file.start + len(file.data) - len(_MEMBER) + 1)
+        elif _is_record(file, start := start + found - place):
+            return start
+        else:
+            start += 1
     return None
 
 
 def records_in_range(file, start: int, end: int, size: int) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Place, header fields and payload of each record that starts from ``start`` to before ``end``."""
-    at = _next_record(file, start, end, size)
+    file = Buffered(file, size)
+    at = _next_record(file, start, end)
     while at is not None:
-        data, after = _inflate(file, at, size)
+        data, after = _inflate(file, at)
         head, _, rest = data.partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
         block = rest[: int(fields["Content-Length"])]
         if fields.get("Content-Type", "").startswith("application/http"):
             block = block.partition(b"\r\n\r\n")[2]
         yield at, fields, block
-        at = _next_record(file, after, end, size)
+        at = _next_record(file, after, end)
 
 
 def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:

@@ -1,6 +1,8 @@
 import hashlib
+import random
+from pathlib import Path
 
-from feedlens.llm.web_archives import archive_report, read_archives, write_archives
+from feedlens.llm.web_archives import _CHUNK, archive_report, read_archives, records_in_range, write_archives
 from feedlens.session import scratch_path
 
 
@@ -33,3 +35,31 @@ def test_any_split_reads_each_record_once(spark):
             (r.start, r.payload) for r in whole
         )
     assert write_archives(pages(spark, []), scratch_path(spark, "test-empty")).count() == 0
+
+
+class Counted:
+    """One archive made of several, which counts the bytes read from it."""
+
+    def __init__(self, paths):
+        self.data, self.read = b"".join(Path(p).read_bytes() for p in paths), 0
+
+    def read_at(self, n, at):
+        part = self.data[at : at + n]
+        self.read += len(part)
+        return part
+
+
+def test_an_archive_is_read_about_once(spark):
+    draw = random.Random(1)
+    rows = [(i, "u", draw.randbytes(draw.choice([50, 3000, 40_000])).hex()) for i in range(400)] + [(400, "u", draw.randbytes(10**6).hex())]
+    files = write_archives(pages(spark, rows), scratch_path(spark, "test-reads")).collect()
+    archive = Counted(f["path"].removeprefix("file:") for f in files)
+    size = len(archive.data)
+    assert size == sum(f["size"] for f in files) > 5 * _CHUNK
+    for split in (size, 1_500_000):
+        archive.read, found = 0, 0
+        starts = range(0, size, split)
+        for start in starts:
+            found += sum(1 for _ in records_in_range(archive, start, min(start + split, size), size))
+        assert found == len(rows)
+        assert archive.read <= 1.2 * size + len(starts) * _CHUNK
