@@ -8,7 +8,10 @@ its alphabet do.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +37,21 @@ WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Parts of 200 characters, which keep the work on long strings linear. They overlap by 19, so each window lies in one.
 PARTS = r"(?s)(?=(.{20,200})).{1,181}"
-#: Look of a window, with the bits a character and the runs of one kind of character that it needs. The first match
+#: Looks of a window: groups of characters of which it has some, characters that it has not, and the bits a character
+#: and runs of one kind of character that it then needs. Characters stand for their kind in ``SHAPES``. The first match
 #: counts. Of random windows of these looks, about 1% have fewer bits and about 1% fewer runs. Windows of other looks,
 #: which names and paths have too, need more bits than those reach.
 CLASSES = (
-    (r"^(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F]+$", 2.88, 4),
-    (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", 3.34, 4),
-    (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", 3.34, 2),
-    (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.64, 8),
-    (r"^", 4.0, 1),
+    (("0", "hH"), "aA-", 2.88, 4),
+    (("0", "ha"), "HA-", 3.34, 4),
+    (("0", "HA"), "ha-", 3.34, 2),
+    (("0", "ha", "HA"), "", 3.64, 8),
+    ((), "", 4.0, 1),
 )
-RUN = r"[a-z]+|[A-Z]+|[0-9]+|[+/_=-]+"
+#: Characters and what stands for them: hexadecimal and other letters, small and capital, digits and signs.
+SHAPES = {"abcdef": "h", "ghijklmnopqrstuvwxyz": "a", "ABCDEF": "H", "GHIJKLMNOPQRSTUVWXYZ": "A", "0123456789": "0", "+/_=-": "-"}
+RUN = r"[ha]+|[HA]+|0+|-+"
+
 #: Parts of strings that are random by design but not secret: UUIDs, checksums with their name, and words with an
 #: alphabet or a placeholder. What stands beside them is judged without them.
 ALLOWED = (
@@ -88,37 +95,71 @@ def _matches(text: Column, pattern: str, rank: int, kind: str, group: int = 0, l
     return F.when(text.rlike(_RARE.get(kind, pattern)), found).otherwise(F.array().cast(_SPANS))
 
 
-def _bits(n: Column) -> Column:
-    return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
+def _over_windows(text: Column, window: int, judge: Callable[[Column, Column, Column], Column], start: Column) -> Column:
+    """The greatest of ``start`` and ``judge(bits, shape, runs)`` over all windows of a string.
+
+    The window slides by one character at a time. Its sum of ``n * log2(n)``
+    over the counts ``n`` of its characters changes only by those of the
+    character that leaves and the one that enters, and its runs only at its ends.
+    """
+    known = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)])
+    sources, kinds = "".join(SHAPES), "".join(kind * len(group) for group, kind in SHAPES.items())
+
+    def count(part: Column, character: Column) -> Column:
+        return F.length(part) - F.length(F.replace(part, character, F.lit("")))
+
+    def scan(string: Column) -> Column:
+        text, shape = string["text"], string["shape"]
+
+        def differ(i: Column) -> Column:
+            """Whether the character after place ``i`` is of another kind."""
+            return (F.lower(F.substring(shape, i, F.lit(1))) != F.lower(F.substring(shape, i + 1, F.lit(1)))).cast("int")
+
+        def slide(state: Column, i: Column) -> Column:
+            bits = F.lit(math.log2(window)) - state["sum"] / window
+            best = F.greatest(state["best"], judge(bits, F.substring(shape, i, F.lit(window)), state["runs"]))
+            stay = F.substring(text, i + 1, F.lit(window - 1))
+            out, new = count(stay, F.substring(text, i, F.lit(1))), count(stay, F.substring(text, i + window, F.lit(1)))
+            change = F.get(known, out) - F.get(known, out + 1) + F.get(known, new + 1) - F.get(known, new)
+            runs = state["runs"] - differ(i) + differ(i + window - 1)
+            return F.struct((state["sum"] + change).alias("sum"), runs.alias("runs"), best.alias("best"))
+
+        first = F.substring(text, 1, window)
+        total = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0), lambda s, c: s + F.get(known, count(first, c)))
+        runs = F.size(F.regexp_extract_all(F.substring(shape, 1, window), F.lit(RUN), F.lit(0)))
+        state = F.struct(total.alias("sum"), runs.alias("runs"), start.alias("best"))
+        return F.aggregate(F.sequence(F.lit(1), F.length(text) - window + 1), state, slide, lambda done: done["best"])
+
+    # The array of one struct makes Spark find the shape once, not again for each window.
+    return F.get(F.transform(F.array(F.struct(text.alias("text"), F.translate(text, sources, kinds).alias("shape"))), scan), 0)
 
 
 def window_entropy(text: Column, window: int = WINDOW) -> Column:
     """Bits per character in the most random window of a string of at least ``window`` characters."""
+    return _over_windows(text, window, lambda bits, shape, runs: bits, F.lit(0.0))
 
-    def count(part: Column, character: Column) -> Column:
-        return F.length(part) - F.length(F.replace(part, character, F.lit("")))
 
-    first = F.substring(text, 1, window)
-    characters = F.array_distinct(F.split(first, ""))
-    total = F.aggregate(characters, F.lit(0.0), lambda s, c: s + F.when(c != "", _bits(count(first, c))).otherwise(0.0))
+def _is_random(bits: Column, shape: Column, runs: Column) -> Column:
+    def some(kinds: str) -> Column:
+        return reduce(or_, [shape.contains(k) for k in kinds], F.lit(False))
 
-    def slide(state: Column, i: Column) -> Column:
-        leaves, enters = F.substring(text, i, F.lit(1)), F.substring(text, i + window, F.lit(1))
-        stay = F.substring(text, i + 1, F.lit(window - 1))
-        out, new = count(stay, leaves), count(stay, enters)
-        now = state["sum"] + _bits(out) - _bits(out + 1) + _bits(new + 1) - _bits(new)
-        return F.struct(now.alias("sum"), F.least(state["least"], now).alias("least"))
+    enough = F.lit(False)
+    for present, absent, least_bits, least_runs in reversed(CLASSES):
+        looks = reduce(and_, [some(kinds) for kinds in present], ~some(absent))
+        enough = F.when(looks, (bits >= least_bits) & (runs >= least_runs)).otherwise(enough)
+    return enough
 
-    start = F.struct(total.alias("sum"), total.alias("least"))
-    slides = F.when(F.length(text) > window, F.sequence(F.lit(1), F.length(text) - window))
-    slides = F.coalesce(slides, F.array().cast("array<int>"))
-    return F.aggregate(slides, start, slide, lambda state: F.log2(F.lit(float(window))) - state["least"] / window)
 
+def _apart(candidates: Column, taken: Column) -> Column:
+    """The parts of candidates that no ``taken`` span covers, if they are long enough for a window.
 
-def _outside(span: Column, taken: Column) -> Column:
-    """The parts of a span that none of the ``taken`` spans covers, if they are long enough for a window."""
+    Candidates do not overlap. All spans are passed once in the order of their
+    starts: a taken one ends the open part of a candidate and may start another.
+    """
 
-    def part(start: Column, end: Column) -> Column:
+    def part(open_part: Column, end: Column) -> Column:
+        span, start = open_part["span"], open_part["at"]
+        end = F.least(end, span["end"])
         rest = F.struct(
             start.alias("start"),
             span["rank"].alias("rank"),
@@ -128,22 +169,20 @@ def _outside(span: Column, taken: Column) -> Column:
         )
         return F.when(end - start >= WINDOW, F.array(rest)).otherwise(F.array().cast(_SPANS))
 
-    def step(done: Column, other: Column) -> Column:
-        parts = F.concat(done["parts"], part(done["at"], other["start"]))
-        return F.struct(F.greatest(done["at"], other["end"]).alias("at"), parts.alias("parts"))
-
-    near = F.array_sort(F.filter(taken, lambda t: (t["start"] < span["end"]) & (span["start"] < t["end"])))
-    start = F.struct(span["start"].alias("at"), F.array().cast(_SPANS).alias("parts"))
-    return F.aggregate(near, start, step, lambda done: F.concat(done["parts"], part(done["at"], span["end"])))
-
+    def step(done: Column, span: Column) -> Column:
+        is_candidate = span["kind"] == "entropy"
+        at = F.when(is_candidate, F.greatest(done["covered"], span["start"])).otherwise(F.greatest(done["at"], span["end"]))
+        return F.struct(
+            at.alias("at"),
+            F.when(is_candidate, span).otherwise(done["span"]).alias("span"),
+            F.when(is_candidate, done["covered"]).otherwise(F.greatest(done["covered"], span["end"])).alias("covered"),
+            F.concat(done["parts"], part(done, span["start"])).alias("parts"),
+        )
 
-def _random_window(window: Column) -> Column:
-    bits, runs = F.lit(99.0), F.lit(99)
-    for pattern, least_bits, least_runs in reversed(CLASSES):
-        bits = F.when(window.rlike(pattern), least_bits).otherwise(bits)
-        runs = F.when(window.rlike(pattern), least_runs).otherwise(runs)
-    changing = F.size(F.regexp_extract_all(window, F.lit(RUN), F.lit(0))) >= runs
-    return F.when(changing, window_entropy(window) >= bits).otherwise(False)
+    nothing = F.struct(*[F.lit(0).alias(c) for c in ("start", "rank", "end")], F.lit("").alias("kind"), F.lit("").alias("found"))
+    start = F.struct(F.lit(0).alias("at"), nothing.alias("span"), F.lit(0).alias("covered"), F.array().cast(_SPANS).alias("parts"))
+    spans = F.array_sort(F.concat(taken, candidates))
+    return F.aggregate(spans, start, step, lambda done: F.concat(done["parts"], part(done, done["span"]["end"])))
 
 
 def _harmless(span: Column, allowed: Sequence[str]) -> Column:
@@ -157,12 +196,9 @@ def _harmless(span: Column, allowed: Sequence[str]) -> Column:
 
 
 def _looks_random(found: Column) -> Column:
-    def some(part: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(part) - WINDOW + 1)
-        return F.exists(places, lambda i: _random_window(F.substring(part, i, F.lit(WINDOW))))
-
     parts = F.regexp_extract_all(found, F.lit(PARTS), F.lit(1))
-    return F.when(found.rlike("[0-9]") & found.rlike("[A-Za-z]"), F.exists(parts, some)).otherwise(False)
+    some = F.exists(parts, lambda part: _over_windows(part, WINDOW, _is_random, F.lit(False)))
+    return F.when(found.rlike("[0-9]") & found.rlike("[A-Za-z]"), some).otherwise(False)
 
 
 def find_secrets(
@@ -180,8 +216,9 @@ def find_secrets(
     forms = [_matches(text, p, rank, kind, group, least) for rank, (kind, p, group, least) in enumerate(KNOWN_FORMS)]
     found = documents.withColumn(known, F.concat(*forms))
     found = found.withColumn(random, _matches(text, CANDIDATE, len(KNOWN_FORMS), "entropy"))
-    apart = F.flatten(F.transform(random, lambda s: _outside(s, F.concat(known, _harmless(s, allowed)))))
-    apart = F.filter(apart, lambda s: _looks_random(s["found"]))
+    harmless = F.flatten(F.transform(random, lambda s: _harmless(s, allowed)))
+    apart = F.when(F.size(random) > 0, _apart(F.col(random), F.concat(known, harmless)))
+    apart = F.filter(F.coalesce(apart, F.array().cast(_SPANS)), lambda s: _looks_random(s["found"]))
     return found.withColumn(name, F.array_sort(F.concat(F.col(known), apart))).drop(known, random)
 
 
