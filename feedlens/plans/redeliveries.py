@@ -25,17 +25,24 @@ DELIVERY_COLUMNS = ("batch_id", *BATCH_KEY, "received_at", "schema_hash", "expec
 LINE_COLUMNS = ("batch_id", "line_no", "line")
 
 
-def accepted_redeliveries(t: FeedTables) -> tuple[DataFrame, DataFrame]:
-    """The redelivery that counts for each batch key of a registered source, and the records of all of them."""
+def line_deliveries(t: FeedTables, whole: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deliveries of JSON lines, those in ``whole`` and every complete resend, and their lines."""
     first = first_arrivals(mark_announced(t.resend_lines, t.resend_manifests).where("announced"))
     resent = resend_progress(t.resend_manifests, first).where("complete")
-    deliveries = current_batches(t.batch_manifests, "jsonl").select(*DELIVERY_COLUMNS)
-    deliveries = deliveries.unionByName(resent.select(*DELIVERY_COLUMNS))
-    deliveries = deliveries.join(t.feed_sources.select("source_id"), "source_id", "left_semi")
+    deliveries = whole.select(*DELIVERY_COLUMNS).unionByName(resent.select(*DELIVERY_COLUMNS))
+    return deliveries, t.record_drops.select(*LINE_COLUMNS).unionByName(first.select(*LINE_COLUMNS))
 
-    lines = t.record_drops.select(*LINE_COLUMNS).unionByName(first.select(*LINE_COLUMNS))
+
+def valid_deliveries(deliveries: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The deliveries in which every line is valid, and the parsed lines of all."""
     parsed = parse_lines(lines.join(deliveries.select("batch_id"), "batch_id", "left_semi"))
-    valid = deliveries.join(line_failures(parsed).select("batch_id"), "batch_id", "left_anti")
+    return deliveries.join(line_failures(parsed).select("batch_id"), "batch_id", "left_anti"), parsed
+
+
+def accepted_redeliveries(t: FeedTables) -> tuple[DataFrame, DataFrame]:
+    """The redelivery that counts for each batch key of a registered source, and the records of all of them."""
+    deliveries, lines = line_deliveries(t, current_batches(t.batch_manifests, "jsonl"))
+    valid, parsed = valid_deliveries(deliveries.join(t.feed_sources.select("source_id"), "source_id", "left_semi"), lines)
     # One row per delivery; every use below would otherwise check all lines again.
     accepted = materialize(latest_per_key(valid, DELIVERY_COLUMNS), "accepted-redeliveries")
     records = coerce_lines(parsed).join(accepted.select("batch_id", *BATCH_KEY), "batch_id")
