@@ -1,17 +1,23 @@
 """Find licence notices in texts, whole or slightly reworded.
 
-Texts and templates are compared by their shingles. A table of all templates'
-shingles gives the few places of a text that any template shares; where enough
-shingles of one template lie close together, its notice stands. Related
-licences differ in a word or two, so the words that tell them apart must agree,
-and of notices that overlap the one with most words in common counts.
+Texts and templates are compared by their shingles:
+
+1. Overlapping windows of a text are hashed by MinHash. A template is looked
+   for only where a window has one of its band keys. Windows are at most a few
+   times as long as the template, and there are enough bands that a window
+   with a notice shares one of them almost certainly.
+2. In these windows the template's shingles are counted exactly; where enough
+   lie close together, its notice stands.
+
+Related licences differ in a word or two, so the words that tell them apart
+must agree, and of notices that overlap the one with most words in common counts.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import pairwise
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -34,66 +40,142 @@ _FOUND = "array<struct<license:string,containment:double,first_byte:bigint,end_b
 _ARROW = pa.list_(
     pa.struct([("license", pa.string()), ("containment", pa.float64()), ("first_byte", pa.int64()), ("end_byte", pa.int64())])
 )
-#: Bits of a shingle that a first, coarse look-up uses.
-_COARSE = 18
+#: Greatest chance that a window with a notice shares no band key with its template.
+MISSED = 1e-8
+#: Bits of a band key that a first, coarse look-up uses.
+_COARSE = np.uint64((1 << 16) - 1)
+_LAST = np.uint64((1 << 64) - 1)
 
 
 def _words(text: str) -> np.ndarray:
     return hash_words([text.encode()], ALPHANUMERIC).hashes
 
 
+def _step(width: int) -> int:
+    """Places from one window of ``width`` shingles to the next."""
+    return max(1, width // 8)
+
+
+def _banding(size: int) -> tuple[int, int]:
+    """Width of the windows for a template of ``size`` shingles, and the number of bands, each of one minimum.
+
+    An occurrence is at most twice as long as its template, and lies whole in one of the windows.
+    """
+    longest, width = 2 * size if size > 1 else 1, 1
+    while width - _step(width) + 1 < longest:
+        width *= 2
+    common = ceil(CONTAINED * size - 1e-9)
+    different = 1 - common / (size + width - common)
+    return width, ceil(log(MISSED) / log(different)) if different else 1
+
+
+def _factors(bands: int) -> np.ndarray:
+    """An odd number for each band; multiplied by it, hash values take another order."""
+    return np.random.Generator(np.random.PCG64(5)).integers(0, 1 << 63, bands, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _window_minima(values: np.ndarray, widths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each width, a power of 2, the smallest value in each window; window ``i`` starts at ``i * _step(width)``."""
+    width, longest = 1, max(widths)
+    low = np.concatenate([values, np.full(longest, _LAST)])  # windows may reach beyond the end
+    while True:
+        if width in widths:
+            yield width, low
+        if width == longest:
+            return
+        shift = width // _step(width)
+        low = np.minimum(low[:-shift], low[shift:])
+        low, width = low[:: _step(2 * width) // _step(width)], 2 * width
+
+
+class BandTable:
+    """Band keys of the templates that are looked for in windows of one width, for one band."""
+
+    def __init__(self) -> None:
+        self.added: list[tuple[int, int]] = []
+
+    def add(self, key: int, template: int) -> None:
+        self.added.append((key, template))
+
+    def close(self) -> None:
+        self.added.sort()
+        self.keys = np.array([key for key, _ in self.added], np.uint64)
+        self.owners = np.array([template for _, template in self.added])
+        self.coarse = np.zeros(int(_COARSE) + 1, bool)
+        self.coarse[self.keys & _COARSE] = True
+
+    def matches(self, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows and the templates whose key they have."""
+        near = np.flatnonzero(self.coarse[minima & _COARSE])
+        low, high = (np.searchsorted(self.keys, minima[near], side) for side in ("left", "right"))
+        n = high - low
+        return np.repeat(near, n), self.owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+
+
 class TemplateIndex:
-    """Shingles of templates, by the number of words in a shingle."""
+    """Shingles and band keys of templates, by the number of words in a shingle."""
 
     def __init__(self, notices: Mapping[str, Iterable[str]]) -> None:
         self.names, self.numbers = _words(NAMES), _words(NUMBERS)
-        self.templates: list[tuple[str, int, np.ndarray, np.ndarray]] = []
-        shingles: dict[int, list[tuple[np.ndarray, int]]] = {}
+        self.templates: list[tuple[str, np.ndarray, np.ndarray, np.ndarray]] = []
+        #: By length of shingles and band: a table for each width of windows.
+        self.bands: dict[int, list[dict[int, BandTable]]] = {}
         for name, texts in notices.items():
             for text in texts:
                 words = _words(text)
                 length = min(SHINGLE, len(words))
                 if length:
                     own = np.unique(run_hashes(words, length))
-                    shingles.setdefault(length, []).append((own, len(self.templates)))
+                    width, bands = _banding(len(own))
+                    tables = self.bands.setdefault(length, [])
+                    tables.extend({} for _ in range(bands - len(tables)))
+                    for table, factor in zip(tables, _factors(bands), strict=False):
+                        table.setdefault(width, BandTable()).add(int((own * factor).min()), len(self.templates))
                     named, numbered = np.isin(self.names, words), self.numbers[np.isin(self.numbers, words)]
-                    self.templates.append((name, len(own), named, numbered))
-        self.shingles = {}
-        for length, parts in shingles.items():
-            keys = np.concatenate([own for own, _ in parts])
-            owners = np.repeat([k for _, k in parts], [len(own) for own, _ in parts])
-            order = np.argsort(keys, kind="stable")
-            coarse = np.zeros(1 << _COARSE, bool)
-            coarse[keys >> np.uint64(64 - _COARSE)] = True
-            self.shingles[length] = keys[order], owners[order], coarse
+                    self.templates.append((name, own, named, numbered))
+        for tables in self.bands.values():
+            for table in (t for by_width in tables for t in by_width.values()):
+                table.close()
+
+    def _retrieve(self, runs: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Templates that may occur, each with the places of its own shingles in the windows that share a band key."""
+        bands = self.bands[length]
+        found: list[np.ndarray] = []
+        for tables, factor in zip(bands, _factors(len(bands)), strict=True):
+            for width, minima in _window_minima(runs * factor, tables):
+                windows, templates = tables[width].matches(minima)
+                found.append(templates * len(runs) + windows * _step(width))
+        template, start = np.divmod(np.unique(np.concatenate(found)), len(runs))
+        edges = np.flatnonzero(np.diff(template, prepend=-1, append=-1))
+        for low, high in zip(edges[:-1], edges[1:], strict=True):
+            own = self.templates[template[low]][1]
+            # Windows overlap: each begins where the one before ends, if that is later.
+            end = np.minimum(start[low:high] + _banding(len(own))[0], len(runs))
+            begin = np.maximum(start[low:high], np.concatenate([[0], end[:-1]]))
+            n = np.maximum(end - begin, 0)
+            places = np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+            yield template[low], places[np.isin(runs[places], own)]
 
     def find(self, texts: list[bytes]) -> list[list[dict]]:
         """The notices in each text, in order of their place."""
         batch = hash_words(texts, ALPHANUMERIC)
         found: list[list[tuple[int, dict]]] = [[] for _ in texts]
-        for length, (keys, owners, coarse) in self.shingles.items():
+        for length in self.bands:
             runs = run_hashes(batch.hashes, length)
-            if not len(runs):
-                continue
-            near = np.flatnonzero(coarse[runs >> np.uint64(64 - _COARSE)])
-            low, high = np.searchsorted(keys, runs[near], "left"), np.searchsorted(keys, runs[near], "right")
-            n = high - low
-            places = np.repeat(near, n)
-            template = owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-            text = np.searchsorted(batch.first, places, "right") - 1
-            whole = np.flatnonzero(places + length <= batch.first[text + 1])
-            order = whole[np.lexsort((places[whole], template[whole], text[whole]))]
-            places, template, text = places[order], template[order], text[order]
-            starts = np.flatnonzero((np.diff(template, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
-            for a, b in pairwise([*starts, len(places)]):
-                name, size, named, numbered = self.templates[template[a]]
-                for first, last, common in _occurrences(places[a:b], runs, size):
-                    words = batch.hashes[first : last + length]
-                    if np.array_equal(np.isin(self.names, words), named) and np.isin(numbered, words).all():
-                        offset = batch.offsets[text[a]]
-                        start, end = int(batch.starts[first] - offset), int(batch.ends[last + length - 1] - offset)
-                        notice = {"license": name, "containment": common / size, "first_byte": start, "end_byte": end}
-                        found[text[a]].append((common + length - 1, notice))
+            for template, places in self._retrieve(runs, length) if len(runs) else ():
+                name, own, named, numbered = self.templates[template]
+                text = np.searchsorted(batch.first, places, "right") - 1
+                whole = places + length <= batch.first[text + 1]
+                places, text = places[whole], text[whole]
+                edges = np.flatnonzero(np.diff(text, prepend=-1, append=-1))
+                for a, b in zip(edges[:-1], edges[1:], strict=True):
+                    for first, last, common in _occurrences(places[a:b], runs, len(own)):
+                        words = batch.hashes[first : last + length]
+                        if np.array_equal(np.isin(self.names, words), named) and np.isin(numbered, words).all():
+                            offset = batch.offsets[text[a]]
+                            start, end = int(batch.starts[first] - offset), int(batch.ends[last + length - 1] - offset)
+                            notice = {"license": name, "containment": common / len(own), "first_byte": start, "end_byte": end}
+                            found[text[a]].append((common + length - 1, notice))
         return [_best(f) for f in found]
 
 

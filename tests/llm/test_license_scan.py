@@ -1,3 +1,5 @@
+from random import Random
+
 from feedlens.llm.license_notices import NOTICES
 from feedlens.llm.license_scan import find_licenses
 
@@ -49,3 +51,30 @@ def test_usual_short_wordings(spark, documents):
     }
     found = find_licenses(documents(list(texts))).orderBy("doc_id").collect()
     assert [[x.license for x in r.licenses] for r in found] == list(texts.values())
+
+
+def _contains(text, template):
+    """Whether 0.8 of the template's runs of five words lie within twice its length, by trying every place."""
+
+    def runs(words):
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    own, there = set(runs(template.split())), runs(text.split())
+    return any(len(own & set(there[i : i + 2 * len(own)])) >= 0.8 * len(own) for i in range(len(there)))
+
+
+def test_windows_lose_no_notice(spark, documents):
+    """Invented notices of 5 to 300 words, with some words replaced and others put in, against a plain comparison."""
+    random = Random(5)
+    notices = {f"n{size}": [" ".join(f"w{size}x{k}" for k in range(size))] for size in (5, 6, 7, 9, 12, 20, 33, 64, 100, 300)}
+    texts = []
+    for (template,) in notices.values():
+        for part in (0, 0.01, 0.02, 0.04, 0.08) * 6:
+            words = [random.choice([w + "y", w + " and"]) if random.random() < part else w for w in template.split()]
+            around = [f"filler{random.randrange(1000)}" for _ in range(random.randrange(400))]
+            cut = random.randrange(len(around) + 1)
+            texts.append(" ".join(around[:cut] + words + around[cut:]))
+    found = find_licenses(documents(texts), notices=notices).orderBy("doc_id").collect()
+    want = [[name for name, (template,) in notices.items() if _contains(text, template)] for text in texts]
+    assert [[x.license for x in r.licenses] for r in found] == want
+    assert 100 < sum(map(len, want)) < len(texts)
