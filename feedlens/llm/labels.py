@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 FOLDS = 5
 #: Labelled documents a classifier learns from at most. They are chosen by a hash of their id.
 SAMPLE_ROWS = 20_000
-#: Longer texts are scored but not learned from.
-SAMPLE_BYTES = 50_000
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -19,15 +17,16 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def training_texts(
-    documents: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS, longest: int = SAMPLE_BYTES
+    documents: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS, longest: int | None = None
 ) -> DataFrame:
     """``text`` and ``label`` of at most ``rows`` documents that are not held out, in the order of a hash of their id.
 
     Null labels, ids and texts are left out, and texts of over ``longest``
-    bytes. An id labelled more than once counts with its largest label.
+    bytes if that is given. An id labelled more than once counts with its largest label.
     """
     known = labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = documents.select("doc_id", "text").filter(F.octet_length("text") <= longest)
+    usable = F.col("text").isNotNull() if longest is None else F.octet_length("text") <= longest
+    texts = documents.select("doc_id", "text").filter(usable)
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")  # at most ``rows`` pairs of numbers

@@ -31,6 +31,8 @@ SPAN, DECAY = 6, 0.7
 LANDMARKS, TURNS = 96, 5
 #: Labelled documents to learn from. The driver holds their words.
 TRAINING_ROWS = 5_000
+#: Longer texts are scored but not learned from, since the driver holds the texts to learn from.
+TRAINING_BYTES = 50_000
 TOXIC = 0.5
 
 _SIZE, _START = 64, 37
@@ -203,9 +205,11 @@ def fit_toxicity_model(texts: list[bytes], label: np.ndarray) -> ToxicityModel:
     return model
 
 
-def train_toxicity_model(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit the model on at most ``rows`` labelled documents."""
-    sample = training_texts(documents, labels, "toxic", rows).collect()
+def train_toxicity_model(
+    documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, longest: int = TRAINING_BYTES
+) -> ToxicityModel:
+    """Fit the model on at most ``rows`` labelled documents of up to ``longest`` bytes, which the driver has to hold."""
+    sample = training_texts(documents, labels, "toxic", rows, longest).collect()
     return fit_toxicity_model([r["text"].encode() for r in sample], np.array([r["label"] for r in sample], float))
 
 

@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
+from feedlens.llm.labels import training_texts
 from feedlens.llm.quality import keep_good, quality_report, text_features
 from feedlens.llm.toxicity import drop_toxic, fit_toxicity_model, toxicity_report
 
@@ -68,3 +69,12 @@ def test_features_do_not_depend_on_neighbours():
     texts = [b"", b"One two two.", b"AB!! cd", "größe 12".encode()]
     together = text_features(texts)
     assert all((text_features([t])[0] == row).all() for t, row in zip(texts, together, strict=True))
+
+
+def test_long_texts_are_learned_from(spark, documents):
+    docs = documents(["short", "long " * 50_000, "", None])
+    labels = spark.createDataFrame([(i, 1) for i in range(4)], "doc_id bigint, quality int")
+    want = {len(t) for i, t in enumerate(["short", "long " * 50_000, ""]) if not held_out(i)}
+    assert 250_000 in want
+    assert {len(r.text) for r in training_texts(docs, labels, "quality").collect()} == want
+    assert {len(r.text) for r in training_texts(docs, labels, "quality", longest=1000).collect()} == want - {250_000}
