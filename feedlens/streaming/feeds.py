@@ -87,6 +87,8 @@ def ingest_records(
     stored_path, quarantine_path = f"{state}/records", f"{state}/quarantine"
     stored = (
         _stored_record_columns(records.join(known, "batch_id", "left_semi"))
+        # Gives each date few files, and each task a part of limited size to sort by date, however much arrives at once.
+        .hint("rebalance", "batch_date")
         .writeStream.format("parquet")
         .partitionBy("batch_date")
         .option("path", stored_path)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from feedlens.operators.incidents import build_incidents
 from feedlens.plans import quality, reports
@@ -101,3 +102,14 @@ def test_ingest_stores_each_record_once_and_quarantines_unknown(spark, sf001, sc
     columns = ["batch_id", "external_record_id", "event_ts", "customer_id", "status", "payload"]
     want = records.join(known, "batch_id", "left_semi")
     assert _rows(stored, columns) == _rows(want, columns)
+
+
+def test_records_of_a_date_are_stored_together(spark, sf001, scratch):
+    root = os.path.join(scratch, "tables")
+    for path, chunk in _split_root(sf001, root, parts=4, streamed=("batch_records",)):
+        pq.write_table(chunk, path)
+    whole = pq.read_table(f"{sf001}/batch_records.parquet")
+    pq.write_table(whole, f"{root}/batch_records.parquet/part-4.parquet")  # every date arrives in two files or more
+    stored_path, _ = feeds.ingest_records(spark, root, os.path.join(scratch, "state"))
+    stored = feeds.read_ingested(spark, stored_path)
+    assert stored.select("batch_date", F.input_file_name()).distinct().count() == stored.select("batch_date").distinct().count()
