@@ -38,6 +38,8 @@ ARRIVED = (
     "batch_id bigint, external_record_id string, event_ts timestamp, customer_id string, amount double, "
     "status string, epoch bigint"
 )
+#: Record ids that a task compares at a time, about.
+IDS_PER_TASK = 1_000_000
 COUNTERS = (
     "batch_id bigint, n bigint, missing_critical bigint, missing_measured bigint, id_values bigint, "
     "distinct_ids bigint, newest_event timestamp"
@@ -127,8 +129,11 @@ def count_arrivals(wh: Warehouse, arrived: DataFrame, epoch: int) -> None:
     if wh.appended("stream_records", ARRIVED).where(own).isEmpty():
         wh.append("stream_records", arrived.withColumn("epoch", F.lit(epoch).cast("bigint")))
     records = wh.appended("stream_records", ARRIVED)
-    touched = records.where(own).select("batch_id").distinct()
-    wh.append("stream_counters", record_counters(records_of(records, touched)))
+    # Kept while in use: once its size is known, the join need not gather each delivery's records in one task.
+    touched = records.where(own).select("batch_id").distinct().persist()
+    chosen = records_of(records, touched)
+    wh.append("stream_counters", record_counters(chosen, id_parts=chosen.count() // IDS_PER_TASK + 1))
+    touched.unpersist()
 
 
 def maintain_batch_metrics(

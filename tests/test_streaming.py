@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -64,6 +65,35 @@ def test_restart_with_late_parts_gives_the_batch_result(spark, sf001, scratch):
     assert _rows(streamed_incidents, incident_columns) == _rows(reports.build_incidents(spark, sf001), incident_columns)
 
 
+def test_ids_of_a_large_delivery_are_compared_in_parts(spark, scratch, monkeypatch):
+    day, received = dt.date(2026, 5, 1), dt.datetime(2026, 5, 2, 1)
+    root = write_root(
+        os.path.join(scratch, "tables"),
+        sources=[(1, "one", 4, True)],
+        manifests=[(10, 1, day, received, "success", "parquet")],
+        records=[(10, 1, day, f"r{i % 4000}", dt.datetime(2026, 5, 1, 23), "{}") for i in range(5000)],
+    )
+    plans, append = {}, feeds.Warehouse.append
+
+    def noted(wh, table, df, *args):
+        plans[table] = df._jdf.queryExecution().executedPlan().toString()
+        return append(wh, table, df, *args)
+
+    monkeypatch.setattr(feeds.Warehouse, "append", noted)
+    monkeypatch.setattr(feeds, "IDS_PER_TASK", 1000)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")  # less than the records take, more than their delivery's id
+    try:
+        wh = feeds.maintain_batch_metrics(spark, root, os.path.join(scratch, "state"))
+        (row,) = feeds.streamed_metrics(wh, read_table(spark, root, "feed_sources")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert (row.total_records, row.duplicate_rate) == (5000, 0.2)
+    joins = [line for line in plans["stream_counters"].splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+    assert re.search(r"hashpartitioning\(batch_id#\d+L, external_record_id#\d+, 6\), REPARTITION_BY_NUM", plans["stream_counters"])
+
+
 def test_a_repeated_micro_batch_counts_once_and_no_state_is_kept(spark, scratch):
     day, received = dt.date(2026, 5, 1), dt.datetime(2026, 5, 2, 1)
     root = write_root(
