@@ -71,14 +71,16 @@ class LowerCaseTokenizer:
         self.line_end = ranks[b"\n "]
         self.merger = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self.words: dict[str, bytes] = {}
+        self.repeated: set[str] = set()
 
     def _learn(self, words: list[str]) -> None:
-        unusual = [w for w in words if len(w) > 200 or _UNUSUAL.search(w)]
+        odd = [w for w in words if len(w) > 200 or "<|" in w or not (w.isascii() and w.isprintable())]
+        unusual = [w for w in odd if len(w) > 200 or _UNUSUAL.search(w)]
         for i in range(0, len(unusual), 1000):
             some = unusual[i : i + 1000]
             found = self.model.encode_batch(some, add_special_tokens=False)
             self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found, strict=True))
-        usual = [w for w in words if w not in self.words]
+        usual = [w for w in words if w not in self.words] if unusual else words
         for i in range(0, len(usual), 5000):
             some = usual[i : i + 5000]
             parts = _PARTS.findall("\n".join(some).lower() + "\n")
@@ -86,15 +88,21 @@ class LowerCaseTokenizer:
             ends = np.flatnonzero(ranks == self.line_end)
             raw = self.id_of_rank[ranks].tobytes()
             starts = [0, *(4 * ends[:-1] + 4).tolist()]
-            self.words.update((w, raw[a:b]) for w, a, b in zip(some, starts, (4 * ends).tolist(), strict=True))
+            own = map(raw.__getitem__, map(slice, starts, (4 * ends).tolist()))
+            self.words.update(zip(some, own, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
-        parts = [t.split(" ") for t in texts]
-        new = set().union(*parts) - self.words.keys()
+        parts = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
+        needed = set().union(*parts)
+        known = needed & self.words.keys()
+        new = needed - known
+        self.repeated |= known
         if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words.clear()
-            new = set().union(*parts)
+            # Most words come once only; those that came again are worth keeping.
+            kept = self.repeated if len(self.repeated) + len(new) <= REMEMBERED_WORDS else known
+            self.words = {w: self.words[w] for w in kept}
+            self.repeated = known
         if new:
             self._learn(list(new))
         return [b"".join(map(self.words.__getitem__, p)) for p in parts]

@@ -30,6 +30,14 @@ def test_words_are_encoded_like_by_the_library():
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [e.ids for e in model.encode_batch(words, add_special_tokens=False)]
 
 
+def test_words_at_line_ends_are_learned_like_others():
+    text = "One two\nthree\tone\n\ntwo three"
+    tokenizer = LowerCaseTokenizer(TOKENIZER)
+    (found,) = tokenizer.encode([text])
+    assert np.frombuffer(found, "<u4").tolist() == tokenizer.model.encode(text, add_special_tokens=False).ids
+    assert tokenizer.words.keys() == {"One", "two", "three", "one", ""}
+
+
 def test_every_id_lies_in_one_full_sequence(spark, documents):
     docs = documents(TEXTS).withColumnRenamed("source", "deal").repartition(2)
     rows = pack_by_cost(docs, TOKENIZER, capacity=512, with_ids=True).orderBy("doc_id", "start").collect()
