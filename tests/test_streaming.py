@@ -94,6 +94,26 @@ def test_ids_of_a_large_delivery_are_compared_in_parts(spark, scratch, monkeypat
     assert re.search(r"hashpartitioning\(batch_id#\d+L, external_record_id#\d+, 6\), REPARTITION_BY_NUM", plans["stream_counters"])
 
 
+def _small_parts(monkeypatch):
+    """Compare about a thousand ids at a time; returns a list that gets the number of parts of each micro-batch."""
+    parts, count = [], feeds.record_counters
+
+    def noted(records, id_parts=None):
+        parts.append(id_parts)
+        return count(records, id_parts=id_parts)
+
+    monkeypatch.setattr(feeds, "record_counters", noted)
+    monkeypatch.setattr(feeds, "IDS_PER_TASK", 1000)
+    return parts
+
+
+def test_incidents_are_the_same_when_ids_are_compared_in_parts(spark, sf001, scratch, monkeypatch):
+    parts = _small_parts(monkeypatch)
+    streamed = feeds.stream_incidents(spark, sf001, os.path.join(scratch, "state"))
+    assert _rows(streamed, streamed.columns) == _rows(reports.build_incidents(spark, sf001), streamed.columns)
+    assert parts == [read_table(spark, sf001, "batch_records").count() // 1000 + 1] and parts[0] > 1
+
+
 def test_a_repeated_micro_batch_counts_once_and_no_state_is_kept(spark, scratch):
     day, received = dt.date(2026, 5, 1), dt.datetime(2026, 5, 2, 1)
     root = write_root(
