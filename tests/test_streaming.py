@@ -114,6 +114,13 @@ def test_incidents_are_the_same_when_ids_are_compared_in_parts(spark, sf001, scr
     assert parts == [read_table(spark, sf001, "batch_records").count() // 1000 + 1] and parts[0] > 1
 
 
+def test_the_status_board_is_the_same_when_ids_are_compared_in_parts(spark, sf001, scratch, monkeypatch):
+    parts = _small_parts(monkeypatch)
+    streamed = feeds.stream_source_status(spark, sf001, os.path.join(scratch, "state"))
+    assert _rows(streamed, streamed.columns) == _rows(reports.mart_source_status(spark, sf001), streamed.columns)
+    assert parts == [read_table(spark, sf001, "batch_records").count() // 1000 + 1] and parts[0] > 1
+
+
 def test_a_repeated_micro_batch_counts_once_and_no_state_is_kept(spark, scratch):
     day, received = dt.date(2026, 5, 1), dt.datetime(2026, 5, 2, 1)
     root = write_root(
